@@ -24,6 +24,12 @@ STAGED_ORDERS = T.StructType(SOURCE_ORDERS.fields + [
     T.StructField("_load_id", T.StringType()),
 ])
 
+# The stream stages the same columns plus the log position of each event.
+STREAM_STAGED_ORDERS = T.StructType(STAGED_ORDERS.fields + [
+    T.StructField("_partition", T.IntegerType()),
+    T.StructField("_offset", T.LongType()),
+])
+
 # Columns of a message-queue reader (the layout Spark's Kafka source produces).
 CHANGE_LOG = T.StructType([
     T.StructField("key", T.BinaryType()),
