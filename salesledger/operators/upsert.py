@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesledger.functions.dates import order_day
 
@@ -19,6 +20,18 @@ CURRENT_COLUMNS = ["order_id", "sales_rep", "region", "product", "amount", "orde
 STATE_COLUMNS = ["order_id", "_offset", "_partition", "_deleted", "sales_rep", "region",
                  "product", "amount", "order_date"]
 BUCKETS = 64
+STATE_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("_offset", T.LongType()),
+    T.StructField("_partition", T.IntegerType()),
+    T.StructField("_deleted", T.BooleanType()),
+    T.StructField("sales_rep", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("_bucket", T.IntegerType()),
+])
 
 
 def change_records(decoded: DataFrame) -> DataFrame:

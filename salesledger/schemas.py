@@ -60,3 +60,33 @@ CONSUMER_OFFSETS = T.StructType([
 FACT_COLUMNS = ["sales_rep", "region", "order_date", "total_amount", "order_count"]
 KPI_COLUMNS = ["report_date", "total_revenue", "total_orders", "avg_order_value",
                "active_reps", "top_region"]
+
+FACT_TABLE_SCHEMA = T.StructType([
+    T.StructField("sales_rep", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("total_amount", T.DoubleType()),
+    T.StructField("order_count", T.LongType()),
+])
+
+KPI_TABLE_SCHEMA = T.StructType([
+    T.StructField("report_date", T.DateType()),
+    T.StructField("total_revenue", T.DoubleType()),
+    T.StructField("total_orders", T.LongType()),
+    T.StructField("avg_order_value", T.DoubleType()),
+    T.StructField("active_reps", T.LongType()),
+    T.StructField("top_region", T.StringType()),
+])
+
+DEAD_LETTER_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("disposition", T.StringType()),
+    T.StructField("value", T.BinaryType()),
+])
+
+
+def with_load_id(schema: T.StructType) -> T.StructType:
+    """A warehouse table's schema with the ``_load_id`` partition column appended."""
+    return T.StructType(schema.fields + [T.StructField("_load_id", T.StringType())])

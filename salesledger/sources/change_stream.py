@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger import schemas
+from salesledger.sinks import hadoop_fs
 
 
 def committed_positions(offsets: DataFrame, group_id: str) -> DataFrame:
@@ -55,7 +56,8 @@ def read_change_stream(spark: SparkSession, path: str | None = None, *,
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the topic is read with
     the Kafka source from ``starting_offsets``; otherwise Parquet files under ``path``
-    are streamed under the declared schema.
+    are streamed under the declared schema; a single file is streamed as the only
+    matching file of its folder.
     """
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").options(**kafka_options)
@@ -65,4 +67,8 @@ def read_change_stream(spark: SparkSession, path: str | None = None, *,
     reader = spark.readStream.schema(schemas.CHANGE_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if hadoop_fs.is_file(spark, path):
+        # A file stream watches a folder: watch the file's folder for that name only.
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -20,15 +20,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesledger.functions.events import accepted_rows, decode_change_log
 from salesledger.operators.kpis import kpi_rows_from_totals
-from salesledger.schemas import CHANGE_LOG, KPI_COLUMNS
+from salesledger.schemas import CHANGE_LOG, KPI_COLUMNS, KPI_TABLE_SCHEMA
 from salesledger.sinks.tables import replace_partitions, table_exists
 from salesledger.workspace import cut_lineage
 
 TOTAL_KEYS = ["order_date", "region", "sales_rep"]
 TOTAL_VALUES = ["revenue", "orders", "priced"]
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("region", T.StringType()),
+    T.StructField("sales_rep", T.StringType()),
+    T.StructField("revenue", T.DoubleType()),
+    T.StructField("orders", T.LongType()),
+    T.StructField("priced", T.LongType()),
+    T.StructField("order_date", T.DateType()),
+])
 
 
 @dataclass(frozen=True)
@@ -48,7 +57,7 @@ class IncrementalKpiTables:
         return f"{self.root.rstrip('/')}/_checkpoints/incremental_kpis"
 
     def read_kpis(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.kpis).select(*KPI_COLUMNS)
+        return spark.read.schema(KPI_TABLE_SCHEMA).parquet(self.kpis).select(*KPI_COLUMNS)
 
 
 def running_totals(log_stream: DataFrame) -> DataFrame:
@@ -63,10 +72,12 @@ def running_totals(log_stream: DataFrame) -> DataFrame:
 
 def fold_updates(spark: SparkSession, updates: DataFrame, tables: IncrementalKpiTables) -> None:
     """Fold one batch of changed group totals into the totals and KPI tables."""
+    if updates.isEmpty():
+        return
     days = updates.select("order_date").distinct()
     fresh = updates.select(*TOTAL_KEYS, *TOTAL_VALUES, F.lit(1).alias("_fresh"))
     if table_exists(spark, tables.totals):
-        stored = (spark.read.parquet(tables.totals)
+        stored = (spark.read.schema(TOTALS_SCHEMA).parquet(tables.totals)
                   .join(F.broadcast(days), "order_date", "left_semi")
                   .select(*TOTAL_KEYS, *TOTAL_VALUES, F.lit(0).alias("_fresh")))
         fresh = stored.unionByName(fresh)
