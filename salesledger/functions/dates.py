@@ -37,3 +37,13 @@ def day_prefix_filter(day_text: str) -> Column:
     the order-day rule could place on that day, and Parquet can skip row groups by it.
     """
     return F.col("order_date").startswith(day_text)
+
+
+def day_range_filter(first_text: str, after_last_text: str) -> Column:
+    """A pushable pre-filter for rows that can only be dated in ``[first, after_last)``.
+
+    Every accepted layout starts with the date, so text comparison keeps every row the
+    order-day rule could place in the range and lets Parquet skip the rest.
+    """
+    text = F.col("order_date")
+    return (text >= F.lit(first_text)) & (text < F.lit(after_last_text))

@@ -11,7 +11,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesledger.sinks import hadoop_fs
 
@@ -45,3 +47,17 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str,
     hadoop_fs.replace_file(spark, parts[0], target)
     hadoop_fs.remove_own_folder(spark, scratch)
     return target
+
+
+def read_report_csv(spark: SparkSession, path: str, schema: T.StructType,
+                    position: str | None = None) -> DataFrame:
+    """Read a report file back under ``schema``, in the dialect it was written in.
+
+    ``multiLine`` lets quoted fields hold line breaks; it also keeps one file in one
+    partition, so with ``position`` the rows are numbered in line order from 1.
+    """
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"}
+    df = spark.read.schema(schema).options(**options).option("multiLine", "true").csv(path)
+    if position is None:
+        return df
+    return df.select((F.monotonically_increasing_id() + 1).alias(position), "*")
