@@ -54,12 +54,16 @@ def decode_change_log(log: DataFrame) -> DataFrame:
     streaming frames alike and needs no shuffle.
     """
     text = F.col("value").cast("string")
+    top = F.try_variant_get(F.when(F.is_valid_utf8(text), F.try_parse_json(text)), "$", OBJECT)
+    # The parse runs in a one-row generator.  Catalyst pushes a filter through plain
+    # projections by inlining their expressions, so a later filter on the disposition
+    # would otherwise parse each message once per field it reads; a filter on generated
+    # columns stays above the generator, which parses each message once.
     parsed = log.select(
         "partition", "offset", "timestamp", "value",
-        (F.col("value").isNull() | (F.octet_length("value") == 0)).alias("_empty"),
-        F.try_variant_get(
-            F.when(F.is_valid_utf8(text), F.try_parse_json(text)), "$", OBJECT
-        ).alias("_top"),
+        F.inline(F.array(F.struct(
+            (F.col("value").isNull() | (F.octet_length("value") == 0)).alias("_empty"),
+            top.alias("_top")))),
     )
     unwrapped = parsed.select(
         "*",
