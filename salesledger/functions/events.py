@@ -44,6 +44,18 @@ def _is_number(type_name: Column) -> Column:
     return type_name.isin("BIGINT", "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
 
 
+def _computed_once(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """``keep`` plus ``columns``, computed in a one-row generator.
+
+    Catalyst pushes a filter through plain projections by inlining their expressions,
+    so a later filter on the disposition would parse and unwrap each message once per
+    field it reads.  A filter on generated columns stays above the generator, which
+    evaluates each expression once per record.
+    """
+    generated = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return df.select(*keep, F.inline(F.array(generated)))
+
+
 def decode_change_log(log: DataFrame) -> DataFrame:
     """Decode the ``value`` bytes of a change log and judge each record.
 
@@ -55,34 +67,22 @@ def decode_change_log(log: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     top = F.try_variant_get(F.when(F.is_valid_utf8(text), F.try_parse_json(text)), "$", OBJECT)
-    # The parse runs in a one-row generator.  Catalyst pushes a filter through plain
-    # projections by inlining their expressions, so a later filter on the disposition
-    # would otherwise parse each message once per field it reads; a filter on generated
-    # columns stays above the generator, which parses each message once.
-    parsed = log.select(
-        "partition", "offset", "timestamp", "value",
-        F.inline(F.array(F.struct(
-            (F.col("value").isNull() | (F.octet_length("value") == 0)).alias("_empty"),
-            top.alias("_top")))),
-    )
-    unwrapped = parsed.select(
-        "*",
-        F.map_contains_key("_top", "payload").alias("_wrapped"),
-        F.try_variant_get(_field(F.col("_top"), "payload"), "$", OBJECT).alias("_payload"),
-    ).select(
-        "partition", "offset", "timestamp", "value", "_empty",
-        (F.col("_top").isNull() | (F.col("_wrapped") & F.col("_payload").isNull()))
-        .alias("_malformed"),
-        F.when(F.col("_wrapped"), F.col("_payload")).otherwise(F.col("_top")).alias("_event"),
-    )
-    op_value = _field(F.col("_event"), "op")
-    fields = unwrapped.select(
-        "partition", "offset", "timestamp", "value", "_empty", "_malformed",
-        F.when(_json_type(op_value) == "STRING", F.try_variant_get(op_value, "$", "string"))
-        .alias("op"),
-        F.try_variant_get(_field(F.col("_event"), "after"), "$", OBJECT).alias("after"),
-        F.try_variant_get(_field(F.col("_event"), "before"), "$", OBJECT).alias("_before"),
-    )
+    position = ["partition", "offset", "timestamp", "value"]
+    parsed = _computed_once(
+        log, position,
+        _empty=F.col("value").isNull() | (F.octet_length("value") == 0), _top=top)
+    unwrapped = _computed_once(
+        parsed, [*position, "_empty", "_top"],
+        _wrapped=F.map_contains_key("_top", "payload"),
+        _payload=F.try_variant_get(_field(F.col("_top"), "payload"), "$", OBJECT))
+    event = F.when(F.col("_wrapped"), F.col("_payload")).otherwise(F.col("_top"))
+    op_value = _field(event, "op")
+    fields = _computed_once(
+        unwrapped, [*position, "_empty"],
+        _malformed=F.col("_top").isNull() | (F.col("_wrapped") & F.col("_payload").isNull()),
+        op=F.when(_json_type(op_value) == "STRING", F.try_variant_get(op_value, "$", "string")),
+        after=F.try_variant_get(_field(event, "after"), "$", OBJECT),
+        _before=F.try_variant_get(_field(event, "before"), "$", OBJECT))
     after = F.col("after")
     typed = fields.select(
         "*",

@@ -35,8 +35,22 @@ def change_log_path(tables_dir: str) -> str:
     return TableSet(tables_dir).path("order_changes")
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that arrives in fewer splits than the cluster has cores.
+
+    Decoding JSON is CPU work per record; a log stored as a few large row groups would
+    otherwise be decoded by a few tasks.  A scan of many files already has enough splits
+    and is left as it is, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decoded_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_change_log(read_change_log(spark, change_log_path(tables_dir)))
+    log = spread_over_cores(read_change_log(spark, change_log_path(tables_dir)))
+    return decode_change_log(log)
 
 
 def accepted_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
