@@ -70,7 +70,7 @@ def merge_into_current_orders(spark: SparkSession, changes: DataFrame, path: str
     if existing is not None:
         # The merge reads the buckets it replaces: materialise it before writing.
         merged = cut_lineage(merged)
-    replace_partitions(merged, path, ["_bucket"])
+    replace_partitions(merged, path, ["_bucket"], one_file_each=True)
 
 
 def read_current_orders(spark: SparkSession, path: str) -> DataFrame:

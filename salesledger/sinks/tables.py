@@ -30,12 +30,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_fs.exists(spark, path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                       one_file_each: bool = False) -> None:
     """Write ``df`` into the partitions it holds, leaving every other partition as it was.
 
     Creates the table on first use.  Writing the same partition values again replaces
-    them, which makes a retried load or a replayed micro-batch harmless.
+    them, which makes a retried load or a replayed micro-batch harmless.  With
+    ``one_file_each`` the rows of each partition value are first gathered into one
+    task, so a table of many small partitions (a day of totals, a bucket of state) gets
+    one file per partition instead of one per task and partition; leave it off for
+    large partitions such as a whole load, which must stay spread over many tasks.
     """
+    if one_file_each:
+        df = df.repartition(*partition_by)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)

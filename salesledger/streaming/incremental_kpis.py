@@ -72,8 +72,16 @@ def running_totals(log_stream: DataFrame) -> DataFrame:
 
 def fold_updates(spark: SparkSession, updates: DataFrame, tables: IncrementalKpiTables) -> None:
     """Fold one batch of changed group totals into the totals and KPI tables."""
-    if updates.isEmpty():
-        return
+    # The batch is read by several actions; keep it so the stream's plan runs once.
+    updates = updates.persist()
+    try:
+        if not updates.isEmpty():
+            _fold(spark, updates, tables)
+    finally:
+        updates.unpersist()
+
+
+def _fold(spark: SparkSession, updates: DataFrame, tables: IncrementalKpiTables) -> None:
     days = updates.select("order_date").distinct()
     fresh = updates.select(*TOTAL_KEYS, *TOTAL_VALUES, F.lit(1).alias("_fresh"))
     if table_exists(spark, tables.totals):
@@ -88,11 +96,11 @@ def fold_updates(spark: SparkSession, updates: DataFrame, tables: IncrementalKpi
               .select(*TOTAL_KEYS, *[F.col(f"_t.{c}").alias(c) for c in TOTAL_VALUES]))
     # The new totals are computed from the table they replace: materialise them first.
     merged = cut_lineage(merged)
-    replace_partitions(merged, tables.totals, ["order_date"])
+    replace_partitions(merged, tables.totals, ["order_date"], one_file_each=True)
     kpis = (kpi_rows_from_totals(merged, ["order_date"])
             .withColumnRenamed("order_date", "report_date")
             .select(*KPI_COLUMNS))
-    replace_partitions(kpis, tables.kpis, ["report_date"])
+    replace_partitions(kpis, tables.kpis, ["report_date"], one_file_each=True)
 
 
 def run_incremental_kpis(log_stream: DataFrame, tables: IncrementalKpiTables,
