@@ -89,3 +89,34 @@ def orders_in_several_loads(staged: DataFrame) -> DataFrame:
             .groupBy("order_id")
             .agg(F.count_distinct("_load_id").alias("loads"), F.count(F.lit(1)).alias("rows"))
             .where(F.col("loads") >= 2))
+
+
+def rows_missing_from_staging(dated: DataFrame, staged_dated: DataFrame,
+                              day: str = "order_day") -> DataFrame:
+    """Per order day that staging holds, the source rows its loads never saw.
+
+    A source row is missed when its order id does not occur among the staged rows of the
+    same order day, as happens to rows entered after that day's nightly run.  Rows with
+    a null id cannot be matched and are not counted as missed.  Both sides are reduced
+    to distinct (day, id) keys or per-day counts before they are joined, and the join is
+    on the day and the id, so a busy day is spread over many tasks.
+    """
+    staged_rows = staged_dated.where(F.col(day).isNotNull())
+    staged_days = staged_rows.select(F.col(day).alias("order_day")).distinct()
+    staged_keys = (staged_rows.where(F.col("order_id").isNotNull())
+                   .select(F.col(day).alias("order_day"), "order_id").distinct())
+    source = (dated.where(F.col(day).isNotNull())
+              .select(F.col(day).alias("order_day"), "order_id",
+                      amount_or_null(F.col("amount")).alias("amount"))
+              .join(staged_days, "order_day", "left_semi"))
+    per_day = source.groupBy("order_day").agg(F.count(F.lit(1)).alias("source_rows"))
+    missed = (source.where(F.col("order_id").isNotNull())
+              .join(staged_keys, ["order_day", "order_id"], "left_anti")
+              .groupBy("order_day")
+              .agg(F.count(F.lit(1)).alias("missed_rows"),
+                   F.coalesce(F.sum("amount"), F.lit(0.0)).alias("missed_revenue")))
+    return (staged_days.join(per_day, "order_day", "left").join(missed, "order_day", "left")
+            .select("order_day",
+                    F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
+                    F.coalesce("missed_rows", F.lit(0)).cast("bigint").alias("missed_rows"),
+                    F.coalesce("missed_revenue", F.lit(0.0)).alias("missed_revenue")))

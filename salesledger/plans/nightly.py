@@ -247,3 +247,13 @@ def kpis_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_duplicate_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.orders_in_several_loads(inputs.staged_orders(spark, tables_dir))
+
+
+def late_rows_missed_by_nightly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order day the nightly loads covered, source rows they missed and their revenue.
+
+    Rows entered after a day's nightly run carry that day's date but were never
+    extracted, so the loaded facts and KPI row of that day understate it.
+    """
+    return checks.rows_missing_from_staging(
+        inputs.dated_orders(spark, tables_dir), with_order_day(inputs.staged_orders(spark, tables_dir)))

@@ -33,6 +33,7 @@ QUERIES = {
     "backfill_date_range": nightly.backfill_date_range,
     "kpis_per_load": nightly.kpis_per_load,
     "warehouse_facts_from_staging": nightly.warehouse_facts_from_staging,
+    "late_rows_missed_by_nightly": nightly.late_rows_missed_by_nightly,
 }
 
 
