@@ -120,3 +120,23 @@ def rows_missing_from_staging(dated: DataFrame, staged_dated: DataFrame,
                     F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
                     F.coalesce("missed_rows", F.lit(0)).cast("bigint").alias("missed_rows"),
                     F.coalesce("missed_revenue", F.lit(0.0)).alias("missed_revenue")))
+
+
+def sales_outside_employment(dated: DataFrame, roster: DataFrame,
+                             day: str = "order_day") -> DataFrame:
+    """Per rep and order day, orders booked before the rep's start or after their leaving.
+
+    Reps match the roster exactly; reps missing from it are the referential check's
+    concern.  Orders are first counted per rep and day, so the join with the roster sees
+    one row per rep and day, whatever the rep's share of the orders.
+    """
+    amount = amount_or_null(F.col("amount"))
+    per_day = (dated.where(F.col("sales_rep").isNotNull() & F.col(day).isNotNull())
+               .groupBy("sales_rep", F.col(day).alias("order_day"))
+               .agg(F.count(F.lit(1)).alias("orders"),
+                    F.coalesce(F.sum(amount), F.lit(0.0)).alias("revenue")))
+    spans = roster.select("sales_rep", "hired_on", "left_on")
+    outside = (F.col("order_day") < F.col("hired_on")) | (
+        F.col("left_on").isNotNull() & (F.col("order_day") > F.col("left_on")))
+    return (per_day.join(spans, "sales_rep").where(outside)
+            .select("sales_rep", "order_day", "hired_on", "left_on", "orders", "revenue"))

@@ -84,6 +84,12 @@ def row_count_change_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.row_count_changes(inputs.dated_orders(spark, tables_dir))
 
 
+def sales_outside_employment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders a rep booked on days before joining or after leaving, per rep and day."""
+    return checks.sales_outside_employment(inputs.dated_orders(spark, tables_dir),
+                                           inputs.rep_roster(spark, tables_dir))
+
+
 def unparseable_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.unreadable_dates(inputs.dated_orders(spark, tables_dir))
 

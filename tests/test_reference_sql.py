@@ -34,6 +34,7 @@ QUERIES = {
     "kpis_per_load": nightly.kpis_per_load,
     "warehouse_facts_from_staging": nightly.warehouse_facts_from_staging,
     "late_rows_missed_by_nightly": nightly.late_rows_missed_by_nightly,
+    "sales_outside_employment": source_reports.sales_outside_employment,
 }
 
 
