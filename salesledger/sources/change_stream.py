@@ -51,18 +51,29 @@ def from_positions(log: DataFrame, positions: DataFrame | None) -> DataFrame:
 def read_change_stream(spark: SparkSession, path: str | None = None, *,
                        kafka_options: dict | None = None, topic: str | None = None,
                        starting_offsets: str = "earliest",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       max_offsets_per_trigger: int | None = None,
+                       min_partitions: int | None = None) -> DataFrame:
     """Subscribe to the change log as a streaming DataFrame of queue-reader columns.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the topic is read with
     the Kafka source from ``starting_offsets``; otherwise Parquet files under ``path``
     are streamed under the declared schema; a single file is streamed as the only
     matching file of its folder.
+
+    A first start from the earliest offsets would otherwise take the whole retained log
+    as one micro-batch: ``max_offsets_per_trigger`` (Kafka) and ``max_files_per_trigger``
+    (files) bound each batch.  ``min_partitions`` splits Kafka offset ranges so a topic
+    with few partitions is still decoded by many tasks.
     """
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").options(**kafka_options)
         reader = reader.option("subscribe", topic).option("startingOffsets", starting_offsets)
         reader = reader.option("failOnDataLoss", "false")
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         return reader.load().select(*[f.name for f in schemas.CHANGE_LOG.fields])
     reader = spark.readStream.schema(schemas.CHANGE_LOG)
     if max_files_per_trigger:
