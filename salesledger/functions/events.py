@@ -84,12 +84,11 @@ def decode_change_log(log: DataFrame) -> DataFrame:
         after=F.try_variant_get(_field(event, "after"), "$", OBJECT),
         _before=F.try_variant_get(_field(event, "before"), "$", OBJECT))
     after = F.col("after")
-    typed = fields.select(
-        "*",
-        _json_type(_field(after, "order_id")).alias("id_type"),
-        _json_type(_field(after, "amount")).alias("amount_type"),
-        _json_type(_field(after, "order_date")).alias("date_type"),
-    )
+    typed = _computed_once(
+        fields, [*position, "_empty", "_malformed", "op", "after", "_before"],
+        id_type=_json_type(_field(after, "order_id")),
+        amount_type=_json_type(_field(after, "amount")),
+        date_type=_json_type(_field(after, "order_date")))
     id_type, amount_type, date_type = F.col("id_type"), F.col("amount_type"), F.col("date_type")
     amount = F.when(_is_number(amount_type),
                     F.try_variant_get(_field(after, "amount"), "$", "double"))
