@@ -140,3 +140,33 @@ def sales_outside_employment(dated: DataFrame, roster: DataFrame,
         F.col("left_on").isNotNull() & (F.col("order_day") > F.col("left_on")))
     return (per_day.join(spans, "sales_rep").where(outside)
             .select("sales_rep", "order_day", "hired_on", "left_on", "orders", "revenue"))
+
+
+def amount_corrections(dated: DataFrame, staged_dated: DataFrame,
+                       day: str = "order_day") -> DataFrame:
+    """Staged rows whose amount no source row of the same order id and day still has.
+
+    Such rows were corrected at the source after their load.  Each is listed with its
+    load id, the number of source rows of that id and day, and the smallest and largest
+    of their amounts (NaN left out).  Null amounts match null and NaN matches NaN.  Rows
+    whose id and day no longer occur in the source are not listed.  Both sides are
+    joined on the order day and id, so no id's rows are gathered in one place.
+    """
+    source = (dated.where(F.col("order_id").isNotNull() & F.col(day).isNotNull())
+              .select(F.col(day).alias("order_day"), "order_id", "amount"))
+    per_key = source.groupBy("order_day", "order_id").agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.min(amount_or_null(F.col("amount"))).alias("source_min_amount"),
+        F.max(amount_or_null(F.col("amount"))).alias("source_max_amount"))
+    amounts = source.select("order_day", "order_id", F.col("amount").alias("_source_amount")) \
+        .distinct()
+    staged = (staged_dated.where(F.col("order_id").isNotNull() & F.col(day).isNotNull())
+              .select("_load_id", F.col(day).alias("order_day"), "order_id",
+                      F.col("amount").alias("staged_amount")))
+    same = ((staged["order_day"] == amounts["order_day"])
+            & (staged["order_id"] == amounts["order_id"])
+            & staged["staged_amount"].eqNullSafe(amounts["_source_amount"]))
+    changed = staged.join(amounts, same, "left_anti")
+    return (changed.join(per_key, ["order_day", "order_id"])
+            .select("_load_id", "order_id", "order_day", "staged_amount", "source_rows",
+                    "source_min_amount", "source_max_amount"))

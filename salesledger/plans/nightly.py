@@ -257,3 +257,9 @@ def late_rows_missed_by_nightly(spark: SparkSession, tables_dir: str) -> DataFra
     """
     return checks.rows_missing_from_staging(
         inputs.dated_orders(spark, tables_dir), with_order_day(inputs.staged_orders(spark, tables_dir)))
+
+
+def amount_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows whose amount was corrected at the source after they were loaded."""
+    return checks.amount_corrections(
+        inputs.dated_orders(spark, tables_dir), with_order_day(inputs.staged_orders(spark, tables_dir)))

@@ -35,6 +35,7 @@ QUERIES = {
     "warehouse_facts_from_staging": nightly.warehouse_facts_from_staging,
     "late_rows_missed_by_nightly": nightly.late_rows_missed_by_nightly,
     "sales_outside_employment": source_reports.sales_outside_employment,
+    "amount_corrections": nightly.amount_corrections,
 }
 
 
