@@ -5,12 +5,16 @@ Each returns only the offending groups, so a clean table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.functions.money import amount_or_null
 from salesledger.schemas import ORDER_COLUMNS
 
+# Accented Latin letters and the plain letters they fold to, position by position.
+ACCENTED = "ÁÀÂÄÃÅáàâäãåÉÈÊËéèêëÍÌÎÏíìîïÓÒÔÖÕóòôöõÚÙÛÜúùûüÇçÑñÝýÿ"
+UNACCENTED = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy"
+
 # Allowed order amounts, inclusive.
 AMOUNT_MIN = 0.0
 AMOUNT_MAX = 1_000_000.0
@@ -170,3 +174,33 @@ def amount_corrections(dated: DataFrame, staged_dated: DataFrame,
     return (changed.join(per_key, ["order_day", "order_id"])
             .select("_load_id", "order_id", "order_day", "staged_amount", "source_rows",
                     "source_min_amount", "source_max_amount"))
+
+
+def name_key(text: Column) -> Column:
+    """A loose matching key for a name: accents folded, surrounding spaces removed,
+    lower case.  ``" East"``, ``"EAST"`` and ``"Éast"`` share the key ``"east"``."""
+    return F.lower(F.trim(F.translate(text, ACCENTED, UNACCENTED)))
+
+
+def region_aliases(orders: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each region text on orders beside the roster region it loosely matches.
+
+    The canonical names are the roster's home regions.  ``canonical_region`` is null
+    when no home region shares the text's key; ``is_variant`` marks texts that differ
+    from their canonical name.  Orders are summed per region text first, so the join
+    with the few canonical names sees one row per text.
+    """
+    per_text = (orders.where(F.col("region").isNotNull())
+                .groupBy("region")
+                .agg(F.count(F.lit(1)).alias("orders"),
+                     F.coalesce(F.sum(amount_or_null(F.col("amount"))), F.lit(0.0))
+                     .alias("revenue")))
+    canonical = (roster.where(F.col("home_region").isNotNull())
+                 .select(F.col("home_region").alias("canonical_region")).distinct()
+                 .select("canonical_region", name_key(F.col("canonical_region")).alias("_key")))
+    keyed = per_text.select("*", name_key(F.col("region")).alias("_key"))
+    return (keyed.join(canonical, "_key", "left")
+            .select("region", "canonical_region",
+                    F.coalesce(F.col("region") != F.col("canonical_region"), F.lit(True))
+                    .alias("is_variant"),
+                    "orders", "revenue"))

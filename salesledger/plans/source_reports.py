@@ -90,6 +90,12 @@ def sales_outside_employment(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            inputs.rep_roster(spark, tables_dir))
 
 
+def region_alias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per region text beside the roster region it loosely means."""
+    return checks.region_aliases(inputs.source_orders(spark, tables_dir),
+                                 inputs.rep_roster(spark, tables_dir))
+
+
 def unparseable_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.unreadable_dates(inputs.dated_orders(spark, tables_dir))
 

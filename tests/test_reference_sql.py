@@ -36,6 +36,7 @@ QUERIES = {
     "late_rows_missed_by_nightly": nightly.late_rows_missed_by_nightly,
     "sales_outside_employment": source_reports.sales_outside_employment,
     "amount_corrections": nightly.amount_corrections,
+    "region_alias_report": source_reports.region_alias_report,
 }
 
 
