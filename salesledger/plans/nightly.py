@@ -126,8 +126,12 @@ def run_nightly(spark: SparkSession, source: DataFrame, store: Store, run_date:
                           verdict["problems"], 0, 0, ())
     dated = with_order_day(staged)
     tag = F.lit(load_id).alias(LOAD_ID)
-    store.write_facts(facts.fact_sales_by_rep(dated).select("*", tag))
-    store.write_kpis(kpis.daily_kpis(dated).select("*", tag))
+    # Rows loaded are counted while they are written, not by reading the tables again.
+    fact_seen, kpi_seen = Observation("facts"), Observation("kpis")
+    store.write_facts(facts.fact_sales_by_rep(dated).select("*", tag)
+                      .observe(fact_seen, F.count(F.lit(1)).alias("rows")))
+    store.write_kpis(kpis.daily_kpis(dated).select("*", tag)
+                     .observe(kpi_seen, F.count(F.lit(1)).alias("rows")))
     loaded_facts = store.read_facts(spark, load_id)
     loaded_kpis = store.read_kpis(spark, load_id)
     sales = write_single_csv(loaded_facts.select(*FACT_COLUMNS), store.reports,
@@ -135,7 +139,7 @@ def run_nightly(spark: SparkSession, source: DataFrame, store: Store, run_date:
     ceo = write_single_csv(loaded_kpis.select(*KPI_COLUMNS), store.reports,
                            ceo_dashboard_name(run_day))
     return NightlyRun(run_day, load_id, extracted, int(verdict["row_count"]), True, None,
-                      loaded_facts.count(), loaded_kpis.count(), (sales, ceo))
+                      int(fact_seen.get["rows"]), int(kpi_seen.get["rows"]), (sales, ceo))
 
 
 def backfill_kpis(dated: DataFrame, first_day: str | dt.date, last_day: str | dt.date,
