@@ -7,9 +7,10 @@ with similarity 0.8 miss each other in all tables with probability 0.0007, more
 far less often.
 
 Documents with equal shingle sets are one class from the start.  In each table entry the
-classes are compared with one hub; where that leaves an entry in several components, its
-classes outside the largest are compared with all others there.  Every link is confirmed on
-the full shingle sets, and no entry emits all its pairs.
+classes are compared with one hub only, on the full shingle sets.  Two classes that the hub
+does not link can still be similar, but only if they deviate from the hub in the same way:
+see :func:`_deviations`.  Such pairs are found by their common deviations and confirmed too, so
+no entry emits all its pairs and no link that the tables hold is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesledger.llm.components import connected_components
@@ -86,37 +87,92 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     return map_text(rows, "_text", "doc_id bigint, n_shingles bigint, _digest bigint, _digest2 bigint, _bands array<bigint>", start)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The ``pairs`` (a, b) of documents whose full shingle sets are similar enough."""
+def _deviations(hub: np.ndarray, other: np.ndarray) -> tuple[bool, int, int, np.ndarray, int, np.ndarray]:
+    """Whether two shingle sets are similar, and shingles by which to find missed partners.
+
+    Let r shingles of the hub be missing in a set x and u be added to it, likewise r' and u' in
+    y, and let the two share s of these deviations.  With S = SIMILAR and h the hub's size:
+
+    - x and y are similar only if (S + 100) s >= 100 (r + r') + S (u + u') - (100 - S) h.  If
+      the hub does not link one of them, that is more than 100 r + S u of the other; and y is
+      at most as near to the hub as x and (100 - S) % more, which bounds r' + u' from below.
+    - They share at least u - (100 - S) % of x's size among the added shingles alone.
+
+    Sets that share t elements share one of their first n - t + 1 in any common order.  Here
+    added shingles come first and :func:`_rarest` orders them.  Returns all added ones, how many
+    of them are enough to find a partner, and the missing ones that are needed besides; before
+    them the number of all deviations and the set's part of the right side above.
+    """
+    both = np.concatenate([hub, other])
+    order = np.argsort(both, kind="stable")
+    values = both[order]
+    twice = values[1:] == values[:-1]
+    once = ~(np.append(twice, False) | np.append(False, twice))
+    shared, rest = int(twice.sum()), 100 - SIMILAR
+    union = len(both) - shared
+    linked = 100 * shared >= SIMILAR * union
+    added, missing = values[once & (order >= len(hub))], values[once & (order < len(hub))]
+    surely = 100 * len(missing) + SIMILAR * len(added)
+    count, weight = len(added) + len(missing), surely - (rest * len(hub) + 1) // 2
+    if not linked:
+        apart = max(0.0, 1 - shared / union - rest / 100)
+        surely += int(SIMILAR * apart * len(hub) - 1e-6) - rest * len(hub)
+    needed = max(1, -(-surely // (100 + SIMILAR)))
+    first = max(0, count - needed + 1)
+    if 100 * len(added) > rest * len(other):
+        first = min(first, len(added), rest * len(other) // 100 + 1)
+    return linked, count, weight, added, first, missing[:max(0, first - len(added))]
+
+
+def _shingles(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``doc`` and ``set`` (packed shingle hashes) of the documents in ``pairs`` (a, b)."""
     def start() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             sets = [s.tobytes() for s in shingle_sets([t or b"" for t in batch.column("_text").to_pylist()], width)]
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "_set"])
+            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc", "set"])
         return work
 
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("_text")).join(needed, "doc_id", "left_semi")
+    return cut_lineage(map_text(texts, "_text", "doc bigint, set binary", start))
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``pairs`` (a, b) with ``linked``, b's ``size`` and its deviations from a."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, last, hub = [], None, None
+            rows, last, hub = [], None, None
             for a, b in zip(batch.column("_set_a"), batch.column("_set_b")):
                 if (raw := a.as_py()) != last:
                     last, hub = raw, np.frombuffer(raw, np.uint64)
                 other = np.frombuffer(b.as_py(), np.uint64)
-                both = np.concatenate([hub, other])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= SIMILAR * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("_text")).join(needed, "doc_id", "left_semi")
-    sets = cut_lineage(map_text(texts, "_text", "doc_id bigint, _set binary", start))
-    both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("_set").alias("_set_b")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("_set").alias("_set_a")), "a"))
-    return cut_lineage(both.select("a", "b", "_set_a", "_set_b").mapInArrow(compare, "a bigint, b bigint"))
-
-
-def _similar_size(a: str, b: str) -> F.Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR
+                linked, count, weight, added, first, missing = _deviations(hub, other)
+                rows.append((linked, len(other), count, weight, added.view(np.int64), first, missing.view(np.int64)))
+            tokens = pa.list_(pa.int64())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.bool_(), *[pa.int64()] * 3, tokens, pa.int64(), tokens))]
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns],
+                                                 ["a", "b", "linked", "size", "count", "weight", "added", "first", "missing"])
+
+    sets = _shingles(docs, pairs, width)
+    both = (pairs.join(sets.select(F.col("doc").alias("b"), F.col("set").alias("_set_b")), "b")
+            .join(sets.select(F.col("doc").alias("a"), F.col("set").alias("_set_a")), "a"))
+    return cut_lineage(both.select("a", "b", "_set_a", "_set_b").mapInArrow(
+        compare, "a bigint, b bigint, linked boolean, size bigint, count bigint, weight bigint, added array<bigint>, first bigint, missing array<bigint>"))
+
+
+def _rarest(compared: DataFrame) -> DataFrame:
+    """The deviations by which to find partners, as rows with ``token`` and ``left``, the number
+    of deviations from there on.  Of the added shingles those that the fewest documents add to
+    the same hub come first."""
+    kept = [c for c in compared.columns if c not in ("added", "missing")]
+    added = compared.select(*kept, F.explode("added").alias("token"))
+    counts = added.groupBy("a", "token").agg(F.count("*").alias("_n"))
+    order = Window.partitionBy("a", "b").orderBy("_n", "token")
+    rare = added.join(counts, ["a", "token"]).withColumn("_place", F.row_number().over(order)).where("_place <= first")
+    missing = compared.select(*kept, F.size("added").alias("_added"), F.posexplode("missing").alias("_place", "token"))
+    return rare.select(*kept, "token", (F.col("count") - F.col("_place") + 1).alias("left")).unionByName(
+        missing.select(*kept, "token", (F.col("count") - F.col("_added") - F.col("_place")).alias("left")))
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -132,23 +188,22 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         F.min("doc_id").alias("doc"), F.any_value("_bands").alias("_bands"))
     tables = F.array(*[F.xxhash64(F.lit(i * BANDS + j), F.col("_bands")[i], F.col("_bands")[j])
                        for i, j in combinations(range(BANDS), 2)])
-    entries = classes.select("doc", F.col("n_shingles").alias("size"), F.explode(tables).alias("key"))
-    hubs = entries.groupBy("key").agg(F.min(F.struct("doc", "size")).alias("hub"), F.count("*").alias("_n")).where("_n > 1")
-    shared = cut_lineage(entries.join(hubs.select("key", "hub"), "key"))
-    first = cut_lineage(shared.where(_similar_size("size", "hub.size") & (F.col("doc") != F.col("hub.doc")))
-                        .select(F.col("hub.doc").alias("a"), F.col("doc").alias("b")).distinct())
-    links = _confirmed(first, docs, width)
-
-    placed = cut_lineage(_with_component(shared.select("key", "doc", "size"), links))
-    main = placed.groupBy("key", "component").agg(F.count("*").alias("_n")).groupBy("key").agg(
-        F.max_by("component", F.struct("_n", "component")).alias("_main"), F.count("*").alias("_parts")).where("_parts > 1")
-    split = placed.join(main.select("key", "_main"), "key")
-    outside = split.where("component <> _main").select("key", F.col("doc").alias("d"), F.col("size").alias("s"), F.col("component").alias("c"))
-    rest = (split.join(outside, "key").where((F.col("component") != F.col("c")) & _similar_size("size", "s"))
-            .select(F.least("doc", "d").alias("a"), F.greatest("doc", "d").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    rest = cut_lineage(rest)
-    links = links.unionByName(_confirmed(rest, docs, width))
+    entries = classes.select("doc", F.explode(tables).alias("key"))
+    hubs = entries.groupBy("key").agg(F.min("doc").alias("a"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    pairs = cut_lineage(entries.join(hubs, "key").where("doc <> a").select("a", F.col("doc").alias("b")).distinct())
+    compared = _compared(pairs, docs, width)
+    links = compared.where("linked").select("a", "b")
+
+    placed = _with_component(compared.withColumn("doc", F.col("b")), links)
+    tokens = cut_lineage(_rarest(placed).select("a", "b", "linked", "size", "weight", "component", "token", "left"))
+    apart = tokens.where(~F.col("linked")).select("a", "token", F.col("b").alias("c"), F.col("size").alias("_size"),
+                                                  F.col("weight").alias("_weight"), F.col("component").alias("_other"), F.col("left").alias("_left"))
+    # Sizes must fit, and enough deviations must be left from the first common one on.
+    alike = ((F.least("size", "_size") * 100 >= F.greatest("size", "_size") * SIMILAR)
+             & (F.least("left", "_left") * (100 + SIMILAR) >= F.col("weight") + F.col("_weight")))
+    missed = cut_lineage(tokens.join(apart, ["a", "token"]).where((F.col("component") != F.col("_other")) & alike).select(
+        F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    links = links.unionByName(_compared(missed, docs, width).where("linked").select("a", "b"))
 
     final = _with_component(classes.select(*same, "doc"), links)
     return signed.select("doc_id", *same).join(final.drop("doc"), same, "left").select(
