@@ -13,6 +13,7 @@ import math
 import os
 import re
 
+import ahocorasick
 import sentencepiece
 
 SPACE = "▁"
@@ -54,6 +55,12 @@ class Pieces:
         self.byte_score = min(self.scores.values()) - BYTE_PENALTY
         #: Scores of pieces, and None for what only ends a piece; anything else ends none.
         self.tails = {p[i:]: None for p in self.ids for i in range(1, len(p))} | self.scores
+        #: Reports the pieces in a text as (last character, (length, score)), by last character.
+        self.finder = ahocorasick.Automaton()
+        for piece, score in self.scores.items():
+            self.finder.add_word(piece, (len(piece), score))
+        self.finder.make_automaton()
+        self.single = {p for p in self.ids if len(p) == 1}
         self.bytes_of = {i: p.encode() for p, i in self.ids.items()} | {
             i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
 from operator import itemgetter
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -21,59 +20,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.llm.documents import map_text, read_table
-from salesledger.llm.pieces import NO_TAIL, Pieces, read_model
+from salesledger.llm.pieces import Pieces, read_model
 
 N_BEST = 3
 #: Distinct pre-tokens a task remembers before it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 500_000
 
 Ids = tuple[int, ...]
 #: Below every score.
 NOTHING = float("-inf")
 
 
-def forward_scores(pieces: Pieces, tokens: Iterable[str]) -> Iterator[tuple[str, list[float]]]:
-    """Pre-tokens in order, each with the best score of every prefix (Viterbi).
+Edge = tuple[int, tuple[int, float]]
 
-    Neighbours share the scores of their common prefix, so a list is valid until the next.
+
+def edges_of(pieces: Pieces, text: str) -> list[Edge]:
+    """The piece lattice as (last character, (length, score)), by last character.
+
+    A character without a piece of its own also has an edge for its bytes.
     """
-    find, ids, before, best = pieces.tails.get, pieces.ids, "", [0.0]
-    for token in sorted(tokens):
-        shared = len(commonprefix((before, token)))
-        del best[shared + 1:]
-        for end in range(shared + 1, len(token) + 1):
-            top = NOTHING
-            for start in range(end - 1, -1, -1):
-                score = find(token[start:end], NO_TAIL)
-                if score is None:
-                    continue
-                if score == NO_TAIL:
-                    break
-                score += best[start]
-                if score > top:
-                    top = score
-            if token[end - 1] not in ids:
-                top = max(top, best[end - 1] + pieces.byte_score * len(token[end - 1].encode()))
-            best.append(top)
-        before = token
-        yield token, best
-
-
-def edges_into(pieces: Pieces, text: str, end: int) -> list[tuple[int, float]]:
-    """(start, score) of the pieces that end here; bytes spell a character without a piece."""
-    edges = []
-    if text[end - 1] not in pieces.ids:
-        edges.append((end - 1, pieces.byte_score * len(text[end - 1].encode())))
-    for start in range(end - 1, -1, -1):
-        score = pieces.tails.get(text[start:end], NO_TAIL)
-        if score is None:
-            continue
-        if score == NO_TAIL:
-            break
-        edges.append((start, score))
+    edges = list(pieces.finder.iter(text))
+    if not pieces.single.issuperset(text):
+        edges += [(at, (1, pieces.byte_score * len(char.encode()))) for at, char in enumerate(text) if char not in pieces.single]
+        edges.sort(key=itemgetter(0))
     return edges
 
 
+def forward_scores(edges: list[Edge], size: int) -> list[float]:
+    """The best score of every prefix (Viterbi)."""
+    best = [0.0] + [NOTHING] * size
+    for last, (length, score) in edges:
+        score += best[last + 1 - length]
+        if score > best[last + 1]:
+            best[last + 1] = score
+    return best
+
+
 def ids_of_path(pieces: Pieces, text: str, cuts: list[int]) -> Ids:
     ids: list[int] = []
     for start, end in zip(cuts, cuts[1:]):
@@ -85,23 +67,30 @@ def ids_of_path(pieces: Pieces, text: str, cuts: list[int]) -> Ids:
     return tuple(ids)
 
 
-def best_segmentation(pieces: Pieces, text: str, best: list[float]) -> tuple[Ids, float, float]:
+def best_segmentation(pieces: Pieces, text: str) -> tuple[Ids, float, float]:
     """Ids and score of the best segmentation, and how much the second best scores less.
 
     This is the search's first walk back.  The second best leaves the best path once and
     then goes the best way, so the least loss at any edge not taken is its distance.
     """
-    at, cuts, gap = len(text), [len(text)], -NOTHING
-    while at:
-        least, target = -NOTHING, best[at]
-        for start, score in edges_into(pieces, text, at):
-            loss = target - score - best[start]
-            if loss < least:
-                least, loss, taken = loss, least, start
-            if loss < gap:
-                gap = loss
-        at = taken
-        cuts.append(at)
+    edges = edges_of(pieces, text)
+    best = forward_scores(edges, len(text))
+    at, cuts, gap, least, start = len(text), [len(text)], -NOTHING, -NOTHING, 0
+    for last, (length, score) in reversed(edges):
+        if last + 1 > at:
+            continue
+        if last + 1 < at:
+            if last + 1 > start:
+                continue
+            at, least = start, -NOTHING
+            cuts.append(at)
+        loss = best[at] - score - best[at - length]
+        if loss < least:
+            least, loss, start = loss, least, at - length
+        if loss < gap:
+            gap = loss
+    if text:
+        cuts.append(0)
     return ids_of_path(pieces, text, cuts[::-1]), best[-1], gap
 
 
@@ -110,14 +99,18 @@ def segmentations(pieces: Pieces, text: str, n: int) -> list[tuple[float, Ids]]:
 
     Equal scores come in the order in which the search meets them, the same each time.
     """
-    _, best = next(forward_scores(pieces, [text]))
+    edges = edges_of(pieces, text)
+    best = forward_scores(edges, len(text))
+    into: dict[int, list[tuple[int, float]]] = {}
+    for last, (length, score) in edges:
+        into.setdefault(last + 1, []).append((last + 1 - length, score))
     found: list[tuple[float, Ids]] = []
     heap: list = [(-best[-1], 0, len(text), 0.0, (len(text), None))]
     pushed = 0
     while heap and len(found) < n:
         cost, _, at, behind, path = heappop(heap)
         if at:
-            for start, score in edges_into(pieces, text, at):
+            for start, score in into[at]:
                 pushed += 1
                 heappush(heap, (-(behind + score + best[start]), pushed, start, behind + score, (start, path)))
             continue
@@ -153,8 +146,8 @@ class Encoder:
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
             self.choices.clear()
-        for token, best in forward_scores(self.pieces, set().union(*split).difference(self.seen)):
-            self.seen[token] = best_segmentation(self.pieces, token, best)
+        for token in set().union(*split).difference(self.seen):
+            self.seen[token] = best_segmentation(self.pieces, token)
         return map(self._encode, split)
 
     def _encode(self, tokens: list[str]) -> tuple[np.ndarray, float, list[dict]]:
