@@ -55,10 +55,10 @@ class Pieces:
         self.byte_score = min(self.scores.values()) - BYTE_PENALTY
         #: Scores of pieces, and None for what only ends a piece; anything else ends none.
         self.tails = {p[i:]: None for p in self.ids for i in range(1, len(p))} | self.scores
-        #: Reports the pieces in a text as (last character, (length, score)), by last character.
+        #: Reports the pieces in a text as (last character, (length, score, id)), by last character.
         self.finder = ahocorasick.Automaton()
         for piece, score in self.scores.items():
-            self.finder.add_word(piece, (len(piece), score))
+            self.finder.add_word(piece, (len(piece), score, self.ids[piece]))
         self.finder.make_automaton()
         self.single = {p for p in self.ids if len(p) == 1}
         self.bytes_of = {i: p.encode() for p, i in self.ids.items()} | {
@@ -68,8 +68,11 @@ class Pieces:
         """The parts of a text that are segmented alone; a text starts as after a space."""
         return PRE_TOKEN.findall(" " + text) if text else []
 
-    def spelled(self, char: str) -> tuple[int, ...]:
-        return tuple(self.byte_ids[b] for b in char.encode())
+    def spelled_out(self, ids: list[int]) -> tuple[int, ...]:
+        """Ids in which a character without a piece stands as the complement of its code point."""
+        if min(ids, default=0) >= 0:
+            return tuple(ids)
+        return tuple(i for id_ in ids for i in ([id_] if id_ >= 0 else [self.byte_ids[b] for b in chr(~id_).encode()]))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]

@@ -31,17 +31,19 @@ Ids = tuple[int, ...]
 NOTHING = float("-inf")
 
 
-Edge = tuple[int, tuple[int, float]]
+Edge = tuple[int, tuple[int, float, int]]
 
 
 def edges_of(pieces: Pieces, text: str) -> list[Edge]:
-    """The piece lattice as (last character, (length, score)), by last character.
+    """The piece lattice as (last character, (length, score, id)), by last character.
 
-    A character without a piece of its own also has an edge for its bytes.
+    A character without a piece of its own also has an edge for its bytes; its id is the
+    complement of its code point.
     """
     edges = list(pieces.finder.iter(text))
     if not pieces.single.issuperset(text):
-        edges += [(at, (1, pieces.byte_score * len(char.encode()))) for at, char in enumerate(text) if char not in pieces.single]
+        edges += [(at, (1, pieces.byte_score * len(char.encode()), ~ord(char)))
+                  for at, char in enumerate(text) if char not in pieces.single]
         edges.sort(key=itemgetter(0))
     return edges
 
@@ -49,24 +51,13 @@ def edges_of(pieces: Pieces, text: str) -> list[Edge]:
 def forward_scores(edges: list[Edge], size: int) -> list[float]:
     """The best score of every prefix (Viterbi)."""
     best = [0.0] + [NOTHING] * size
-    for last, (length, score) in edges:
+    for last, (length, score, _) in edges:
         score += best[last + 1 - length]
         if score > best[last + 1]:
             best[last + 1] = score
     return best
 
 
-def ids_of_path(pieces: Pieces, text: str, cuts: list[int]) -> Ids:
-    ids: list[int] = []
-    for start, end in zip(cuts, cuts[1:]):
-        own = pieces.ids.get(text[start:end])
-        if own is None:
-            ids.extend(pieces.spelled(text[start:end]))
-        else:
-            ids.append(own)
-    return tuple(ids)
-
-
 def best_segmentation(pieces: Pieces, text: str) -> tuple[Ids, float, float]:
     """Ids and score of the best segmentation, and how much the second best scores less.
 
@@ -75,23 +66,24 @@ def best_segmentation(pieces: Pieces, text: str) -> tuple[Ids, float, float]:
     """
     edges = edges_of(pieces, text)
     best = forward_scores(edges, len(text))
-    at, cuts, gap, least, start = len(text), [len(text)], -NOTHING, -NOTHING, 0
-    for last, (length, score) in reversed(edges):
+    at, gap, least, start, piece = len(text), -NOTHING, -NOTHING, 0, 0
+    ids = []
+    for last, (length, score, own) in reversed(edges):
         if last + 1 > at:
             continue
         if last + 1 < at:
             if last + 1 > start:
                 continue
             at, least = start, -NOTHING
-            cuts.append(at)
+            ids.append(piece)
         loss = best[at] - score - best[at - length]
         if loss < least:
-            least, loss, start = loss, least, at - length
+            least, loss, start, piece = loss, least, at - length, own
         if loss < gap:
             gap = loss
     if text:
-        cuts.append(0)
-    return ids_of_path(pieces, text, cuts[::-1]), best[-1], gap
+        ids.append(piece)
+    return pieces.spelled_out(ids[::-1]), best[-1], gap
 
 
 def segmentations(pieces: Pieces, text: str, n: int) -> list[tuple[float, Ids]]:
@@ -101,41 +93,63 @@ def segmentations(pieces: Pieces, text: str, n: int) -> list[tuple[float, Ids]]:
     """
     edges = edges_of(pieces, text)
     best = forward_scores(edges, len(text))
-    into: dict[int, list[tuple[int, float]]] = {}
-    for last, (length, score) in edges:
-        into.setdefault(last + 1, []).append((last + 1 - length, score))
+    into: dict[int, list[tuple[int, float, int]]] = {}
+    for last, (length, score, own) in edges:
+        into.setdefault(last + 1, []).append((last + 1 - length, score, own))
     found: list[tuple[float, Ids]] = []
-    heap: list = [(-best[-1], 0, len(text), 0.0, (len(text), None))]
+    heap: list = [(-best[-1], 0, len(text), 0.0, None)]
     pushed = 0
     while heap and len(found) < n:
         cost, _, at, behind, path = heappop(heap)
         if at:
-            for start, score in into[at]:
+            for start, score, own in into[at]:
                 pushed += 1
-                heappush(heap, (-(behind + score + best[start]), pushed, start, behind + score, (start, path)))
+                heappush(heap, (-(behind + score + best[start]), pushed, start, behind + score, (own, path)))
             continue
-        cuts = []
+        ids = []
         while path:
-            cut, path = path
-            cuts.append(cut)
-        found.append((-cost, ids_of_path(pieces, text, cuts)))
+            own, path = path
+            ids.append(own)
+        found.append((-cost, pieces.spelled_out(ids)))
     return found
 
 
 class Encoder:
-    """Encodes texts, remembering the pre-tokens it has seen."""
+    """Encodes texts, remembering the pre-tokens it has seen.
+
+    A seen pre-token is a number: its place in the arrays of sizes, scores and gaps, and of
+    where its ids begin in ``ids``.
+    """
 
     def __init__(self, pieces: Pieces, n: int = N_BEST):
         self.pieces, self.n = pieces, n
-        self.seen: dict[str, tuple[Ids, float, float]] = {}
-        self.choices: dict[str, list[tuple[float, Ids]]] = {}
-
-    def _others(self, token: str) -> list[tuple[float, Ids]]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.seen: dict[str, int] = {}
+        self.choices: dict[int, list[tuple[float, Ids]]] = {}
+        self.sizes, self.begins = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.scores, self.gaps = np.empty(0), np.empty(0)
+        self.ids = np.empty(0, np.int32)
+
+    def _learn(self, tokens: list[str]) -> None:
+        found = [best_segmentation(self.pieces, token) for token in tokens]
+        sizes = np.fromiter((len(ids) for ids, _, _ in found), np.int64, len(found))
+        self.seen.update(zip(tokens, range(len(self.seen), len(self.seen) + len(tokens))))
+        self.begins = np.append(self.begins, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.scores = np.append(self.scores, np.fromiter((score for _, score, _ in found), np.float64, len(found)))
+        self.gaps = np.append(self.gaps, np.fromiter((gap for _, _, gap in found), np.float64, len(found)))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids for ids, _, _ in found), np.int32, int(sizes.sum())))
+
+    def _others(self, code: int, token: str) -> list[tuple[float, Ids]]:
         """The second to n-th segmentation of a pre-token and what each loses."""
-        if token not in self.choices:
-            (top, _), *others = segmentations(self.pieces, token, self.n)
-            self.choices[token] = [(top - score, ids) for score, ids in others]
-        return self.choices[token]
+        if code not in self.choices:
+            best = tuple(self.ids[self.begins[code]:self.begins[code] + self.sizes[code]].tolist())
+            others = [(max(0.0, float(self.scores[code]) - score), ids)
+                      for score, ids in segmentations(self.pieces, token, self.n) if ids != best]
+            self.choices[code] = others[:self.n - 1]
+        return self.choices[code]
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, float, list[dict]]]:
         """Per text the ids and score of the best segmentation, and the next best as edits.
@@ -144,29 +158,26 @@ class Encoder:
         """
         split = [self.pieces.pre_tokens(text) for text in texts]
         if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-            self.choices.clear()
-        for token in set().union(*split).difference(self.seen):
-            self.seen[token] = best_segmentation(self.pieces, token)
+            self._forget()
+        self._learn(list(set().union(*split).difference(self.seen)))
         return map(self._encode, split)
 
     def _encode(self, tokens: list[str]) -> tuple[np.ndarray, float, list[dict]]:
-        seen = self.seen
-        entries = [seen[t] for t in tokens]
-        sizes = [len(e[0]) for e in entries]
-        ids = np.fromiter(chain.from_iterable(map(itemgetter(0), entries)), np.int32, sum(sizes))
-        score = float(sum(map(itemgetter(1), entries)))
-        if self.n == 1 or not entries:
+        codes = np.fromiter(map(self.seen.__getitem__, tokens), np.int64, len(tokens))
+        sizes = self.sizes[codes]
+        starts = np.cumsum(sizes) - sizes
+        ids = self.ids[np.repeat(self.begins[codes] - starts, sizes) + np.arange(sizes.sum())]
+        score = float(self.scores[codes].sum())
+        if self.n == 1 or not tokens:
             return ids, score, []
-        gaps = np.fromiter(map(itemgetter(2), entries), np.float64, len(entries))
-        places = np.argpartition(gaps, self.n - 2)[:self.n - 1] if len(gaps) >= self.n else range(len(gaps))
+        gaps = self.gaps[codes]
+        places = np.argpartition(gaps, self.n - 2)[:self.n - 1] if len(gaps) >= self.n else np.arange(len(gaps))
         ways: list[tuple[float, tuple]] = [(0.0, ())]
-        for place in sorted(map(int, places)):
+        for place in sorted(places.tolist()):
             ways = sorted(ways + [(gap + more, (*edits, (place, other))) for gap, edits in ways
-                                  for more, other in self._others(tokens[place])], key=lambda w: w[0])[:self.n]
-        starts = np.cumsum([0, *sizes])
+                                  for more, other in self._others(int(codes[place]), tokens[place])], key=itemgetter(0))[:self.n]
         return ids, score, [
-            {"score": score - gap, "edits": [{"at": int(starts[p]), "removed": sizes[p], "ids": list(o)}
+            {"score": score - gap, "edits": [{"at": int(starts[p]), "removed": int(sizes[p]), "ids": list(o)}
                                              for p, o in edits]} for gap, edits in ways[1:]]
 
 
