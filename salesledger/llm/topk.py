@@ -36,6 +36,21 @@ def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
+def _packed(group: pa.StructArray, size: int) -> tuple[bytes, bytes]:
+    """Ids and components of a block of vectors, the components as narrow as they fit."""
+    order = np.argsort(group.field("vec_id").to_numpy(), kind="stable")
+    values = group.field("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)[order]
+    most = int(np.abs(values).max(initial=0))
+    kind = np.int16 if most < 1 << 15 else np.int64
+    return group.field("vec_id").to_numpy()[order].tobytes(), values.astype(kind).tobytes()
+
+
+def _unpacked(ids: bytes, values: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(ids, np.int64)
+    kind = np.int16 if len(values) == 2 * size * len(ids) else np.int64
+    return ids, np.frombuffer(values, kind).reshape(-1, size).astype(np.float64)
+
+
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Integer inner products; in floating point where that is exact."""
     most = np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1]
@@ -87,43 +102,49 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
                 least = np.partition(scores, -k, 1)[:, -k] if scores.shape[1] >= k else np.full(len(x), -np.inf)
                 reach = x @ pivots.T + np.sqrt((x ** 2).sum(1))[:, None] * radius
                 needed = np.flatnonzero((reach + 1e-6 >= least[:, None]).any(0) & (blocks > 0))
+                packed_ids, packed_vectors = _packed(group, size)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("_rows").slice(row, 1), pa.array([least.tolist()]),
+                    [pa.array([packed_ids]), pa.array([packed_vectors]),
+                     pa.array([least[np.argsort(ids, kind="stable")].tobytes()]),
                      pa.array([[{"cell": int(c), "blocks": int(blocks[c])} for c in needed]],
                               pa.list_(pa.struct([("cell", pa.int32()), ("blocks", pa.int32())])))],
-                    ["_queries", "_least", "_needed"])
+                    ["_ids", "_vectors", "_least", "_needed"])
 
     counts = F.element_at(F.array(*[F.lit(int(b)) for b in blocks] or [F.lit(1)]), F.col("_cell") + 1)
     placed = cells.withColumn("_part", F.pmod(F.xxhash64("vec_id"), counts).cast("int"))
     packed = F.collect_list(F.struct("vec_id", "vector")).alias("_rows")
-    block = "array<struct<vec_id:bigint,vector:array<bigint>>>"
     queries = (placed.where("_query").groupBy("_cell", "_part").agg(packed).select("_rows")
-               .mapInArrow(bounded, f"_queries {block}, _least array<double>, _needed array<struct<cell:int,blocks:int>>")
+               .mapInArrow(bounded, "_ids binary, _vectors binary, _least binary, _needed array<struct<cell:int,blocks:int>>")
                .withColumn("_need", F.explode("_needed"))
-               .select("_queries", "_least", F.col("_need.cell").alias("_cell"),
+               .select("_ids", "_vectors", "_least", F.col("_need.cell").alias("_cell"),
                        F.explode(F.sequence(F.lit(0), F.col("_need.blocks") - 1)).alias("_part")))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks_ = [_packed(batch.column("_rows").slice(row, 1).flatten(), size) for row in range(batch.num_rows)]
+            columns = [pa.array([b[i] for b in blocks_], pa.binary()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("_cell"), batch.column("_part"), *columns],
+                                             ["_cell", "_part", "_other_ids", "_others"])
+
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple[np.ndarray, ...]] = []
-            for row in range(batch.num_rows):
-                group, data = (batch.column(c).slice(row, 1).flatten() for c in ("_queries", "_rows"))
-                ids, others = group.field("vec_id").to_numpy(), data.field("vec_id").to_numpy()
-                order = np.argsort(others, kind="stable")
-                others = others[order]
-                scores = _products(_matrix(group.field("vector"), size), _matrix(data.field("vector"), size)[order])
-                least = batch.column("_least").slice(row, 1).flatten().to_numpy()
-                fits = (scores >= least[:, None]) & (ids[:, None] != others)
-                for query in np.flatnonzero(fits.any(1)):
+            for queries_, vectors_, least_, others_, data_ in zip(*(batch.column(c).to_pylist() for c in (
+                    "_ids", "_vectors", "_least", "_other_ids", "_others"))):
+                (ids, x), (others, y) = _unpacked(queries_, vectors_, size), _unpacked(others_, data_, size)
+                scores = _products(x, y)
+                fits = (scores >= np.frombuffer(least_, np.float64)[:, None]) & (ids[:, None] != others)
+                for query in np.flatnonzero(fits.sum(1) > k):  # of many ties only the first k can count
                     at = np.flatnonzero(fits[query])
-                    at = at[np.argsort(-scores[query, at], kind="stable")[:k]]
-                    found.append((np.full(len(at), ids[query]), others[at], scores[query, at]))
+                    fits[query, at[np.argsort(-scores[query, at], kind="stable")[k:]]] = False
+                query, other = np.nonzero(fits)
+                found.append((ids[query], others[other], scores[query, other]))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
                                                  ["query_id", "vec_id", "score"])
 
-    data = placed.groupBy("_cell", "_part").agg(packed)
-    near = queries.join(data, ["_cell", "_part"]).select("_queries", "_least", "_rows").mapInArrow(
+    data = placed.groupBy("_cell", "_part").agg(packed).mapInArrow(pack, "_cell int, _part int, _other_ids binary, _others binary")
+    near = queries.join(data, ["_cell", "_part"]).drop("_cell", "_part").mapInArrow(
         solve, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
