@@ -65,8 +65,14 @@ def decode_change_log(log: DataFrame) -> DataFrame:
     type names of ``order_id``, ``amount`` and ``order_date``.  Works on batch and
     streaming frames alike and needs no shuffle.
     """
+    # A repeated name keeps its last value, as JSON readers do.
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
-    top = F.try_variant_get(F.when(F.is_valid_utf8(text), F.try_parse_json(text)), "$", OBJECT)
+    # The parser stops after one value and ignores what follows.  Only a text that is one
+    # value by itself is valid both as an array's element and as a field.
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    top = F.when(F.is_valid_utf8(text) & element.isNotNull(), F.try_variant_get(field, "$.v", OBJECT))
     position = ["partition", "offset", "timestamp", "value"]
     parsed = _computed_once(
         log, position,

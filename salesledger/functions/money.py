@@ -18,7 +18,9 @@ def decimal_from_base64(text: Column, scale: int = 2) -> Column:
 
     This is how a change-data-capture connector ships a NUMERIC value when no decimal
     handling is configured: ``'AMNP'`` is bytes 00 C3 4F = 49999, so 499.99 at scale 2.
-    Text that is not base64, or is empty, or holds more than eight bytes gives null.
+    Text that is not base64, or is empty, gives null.  Up to eight bytes are read exactly;
+    longer numbers are folded byte by byte in floating point, which is exact as long as the
+    amount itself is, whatever the number of leading sign bytes.
     """
     raw = F.try_to_binary(text, F.lit("base64"))
     width = F.octet_length(raw)
@@ -27,7 +29,8 @@ def decimal_from_base64(text: Column, scale: int = 2) -> Column:
     negative = F.substring(F.hex(raw), 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
     span = F.pow(F.lit(2), width * 8).cast("decimal(38,0)")
     signed = F.when(negative, unsigned - span).otherwise(unsigned)
-    return (
-        F.when((width > 0) & (width <= 8), signed / F.lit(10 ** scale))
-        .cast("double")
-    )
+    octets = F.transform(F.sequence(F.lit(1), width),
+                         lambda i: F.conv(F.hex(F.substring(raw, i, 1)), 16, 10).cast("double"))
+    folded = F.aggregate(octets, F.when(negative, -1.0).otherwise(0.0), lambda total, b: total * 256 + b)
+    return (F.when((width > 0) & (width <= 8), (signed / F.lit(10 ** scale)).cast("double"))
+            .when(width > 8, folded / F.lit(float(10 ** scale))))

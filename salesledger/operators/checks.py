@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from salesledger.functions.money import amount_or_null
 from salesledger.schemas import ORDER_COLUMNS
 
-# Accented Latin letters and the plain letters they fold to, position by position.
-ACCENTED = "ÁÀÂÄÃÅáàâäãåÉÈÊËéèêëÍÌÎÏíìîïÓÒÔÖÕóòôöõÚÙÛÜúùûüÇçÑñÝýÿ"
-UNACCENTED = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy"
-
 # Allowed order amounts, inclusive.
 AMOUNT_MIN = 0.0
 AMOUNT_MAX = 1_000_000.0
@@ -95,26 +91,29 @@ def orders_in_several_loads(staged: DataFrame) -> DataFrame:
             .where(F.col("loads") >= 2))
 
 
-def rows_missing_from_staging(dated: DataFrame, staged_dated: DataFrame,
+def rows_missing_from_staging(dated: DataFrame, staged_dated: DataFrame, loaded: DataFrame,
                               day: str = "order_day") -> DataFrame:
-    """Per order day that staging holds, the source rows its loads never saw.
+    """Per order day that staging holds, the source rows that were never loaded.
 
-    A source row is missed when its order id does not occur among the staged rows of the
-    same order day, as happens to rows entered after that day's nightly run.  Rows with
-    a null id cannot be matched and are not counted as missed.  Both sides are reduced
+    ``loaded`` has the staged rows of the loads that passed their gate.  A source row is
+    missed when its order id does not occur among the loaded rows of the same order day,
+    as happens to rows entered after that day's nightly run, or when nothing of its day
+    was loaded.  Rows with a null id cannot be matched and count only in the latter case.  Both sides are reduced
     to distinct (day, id) keys or per-day counts before they are joined, and the join is
     on the day and the id, so a busy day is spread over many tasks.
     """
     staged_rows = staged_dated.where(F.col(day).isNotNull())
     staged_days = staged_rows.select(F.col(day).alias("order_day")).distinct()
-    staged_keys = (staged_rows.where(F.col("order_id").isNotNull())
-                   .select(F.col(day).alias("order_day"), "order_id").distinct())
+    loaded_rows = loaded.where(F.col(day).isNotNull()).select(F.col(day).alias("order_day"), "order_id")
+    loaded_days = loaded_rows.select("order_day", F.lit(True).alias("_loaded")).distinct()
+    staged_keys = loaded_rows.where(F.col("order_id").isNotNull()).distinct()
     source = (dated.where(F.col(day).isNotNull())
               .select(F.col(day).alias("order_day"), "order_id",
                       amount_or_null(F.col("amount")).alias("amount"))
               .join(staged_days, "order_day", "left_semi"))
     per_day = source.groupBy("order_day").agg(F.count(F.lit(1)).alias("source_rows"))
-    missed = (source.where(F.col("order_id").isNotNull())
+    missed = (source.join(loaded_days, "order_day", "left")
+              .where(F.col("order_id").isNotNull() | F.col("_loaded").isNull())
               .join(staged_keys, ["order_day", "order_id"], "left_anti")
               .groupBy("order_day")
               .agg(F.count(F.lit(1)).alias("missed_rows"),
@@ -177,9 +176,9 @@ def amount_corrections(dated: DataFrame, staged_dated: DataFrame,
 
 
 def name_key(text: Column) -> Column:
-    """A loose matching key for a name: accents folded, surrounding spaces removed,
-    lower case.  ``" East"``, ``"EAST"`` and ``"Éast"`` share the key ``"east"``."""
-    return F.lower(F.trim(F.translate(text, ACCENTED, UNACCENTED)))
+    """A loose matching key for a name, equal whatever the case, accents and surrounding
+    spaces: ``" East"``, ``"EAST"`` and ``"Éast"`` share one."""
+    return F.collate(F.trim(text), "UNICODE_CI_AI")
 
 
 def region_aliases(orders: DataFrame, roster: DataFrame) -> DataFrame:

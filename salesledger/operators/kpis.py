@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesledger.functions.money import amount_or_null
@@ -38,47 +38,32 @@ def daily_kpis(df: DataFrame, day: str = "order_day", keys: Sequence[str] = ())
     count of non-null amounts (null if none); ``active_reps`` counts distinct non-null
     reps exactly; ``top_region`` is as in :func:`top_region`.  NaN amounts count as null.
 
-    Two aggregations run side by side (the totals, and revenue per region for the top
-    region) and are combined by a union and a final aggregation on the keys, so no join
-    is needed and a global result is always exactly one row.
+    The rows are summed once per key, region and rep; everything else follows from those
+    sums, so the input is read once.
     """
     amount = amount_or_null(F.col("amount"))
-    totals = [
-        F.max(F.col(day)).alias("report_date"),
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.try_divide(F.coalesce(F.sum(amount), F.lit(0.0)), F.count(amount)).alias("avg_order_value"),
-        F.count_distinct("sales_rep").alias("active_reps"),
-    ]
-    stats = df.groupBy(*keys).agg(*totals) if keys else df.agg(*totals)
-    stats = stats.withColumn("top_region", F.lit(None).cast("string"))
-    top = top_region(df, keys)
-    for name, kind in (("report_date", "date"), ("total_revenue", "double"),
-                       ("total_orders", "bigint"), ("avg_order_value", "double"),
-                       ("active_reps", "bigint")):
-        top = top.withColumn(name, F.lit(None).cast(kind))
-    both = stats.unionByName(top)
-    combine = [F.max(c).alias(c) for c in KPI_COLUMNS]
-    out = both.groupBy(*keys).agg(*combine) if keys else both.agg(*combine)
-    return out.select(*keys, *KPI_COLUMNS)
-
-
-def kpi_rows_from_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = df.groupBy(*keys, "region", "sales_rep").agg(
+        F.max(F.col(day)).alias("_latest"), F.sum(amount).alias("revenue"),
+        F.count(F.lit(1)).alias("orders"), F.count(amount).alias("priced"))
+    return kpi_rows_from_totals(totals, keys, F.max("_latest").alias("report_date")).select(*keys, *KPI_COLUMNS)
+
+
+def kpi_rows_from_totals(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """KPI rows per key from pre-aggregated ``(keys, region, sales_rep)`` totals.
 
     ``totals`` holds ``revenue`` (sum of non-null amounts), ``orders`` (rows) and
     ``priced`` (non-null amounts) per key, region and rep, null region and rep included.
-    Used by the incremental job, whose state is exactly these totals.
+    ``more`` are further aggregates of the totals.  Without keys the result is one row.
     """
-    per_key = totals.groupBy(*keys).agg(
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-        F.sum("orders").cast("bigint").alias("total_orders"),
-        F.try_divide(F.coalesce(F.sum("revenue"), F.lit(0.0)), F.sum("priced")).alias("avg_order_value"),
+    by_region = F.coalesce(F.sum("revenue").over(Window.partitionBy(*keys, "region")), F.lit(0.0))
+    ranked = totals.withColumn("_order", F.when(
+        F.col("region").isNotNull(), F.struct((-by_region).alias("r"), F.col("region"))))
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0.0))
+    return ranked.groupBy(*keys).agg(
+        *more,
+        revenue.alias("total_revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.try_divide(revenue, F.sum("priced")).alias("avg_order_value"),
         F.count_distinct("sales_rep").alias("active_reps"),
+        F.min_by("region", "_order").alias("top_region"),
     )
-    regions = (totals.where(F.col("region").isNotNull()).groupBy(*keys, "region")
-               .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
-               .groupBy(*keys)
-               .agg(F.min_by("region", F.struct((-F.col("revenue")).alias("r"), F.col("region")))
-                    .alias("top_region")))
-    return per_key.join(regions, list(keys), "left")

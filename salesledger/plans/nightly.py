@@ -28,6 +28,7 @@ from salesledger.plans import inputs
 from salesledger.schemas import (
     FACT_COLUMNS, FACT_TABLE_SCHEMA, KPI_COLUMNS, KPI_TABLE_SCHEMA, ORDER_COLUMNS,
 )
+from salesledger.sinks import hadoop_fs
 from salesledger.sinks.reports import read_report_csv, write_single_csv
 from salesledger.sinks.store import LOAD_ID, Store
 from salesledger.workspace import new_run_folder
@@ -108,7 +109,7 @@ def ingest_previous_day(spark: SparkSession, source: DataFrame, store: Store,
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     seen = Observation("extract")
     extract = extract_previous_day(source, run_date).observe(seen, F.count(F.lit(1)).alias("rows"))
-    store.write_staging(stamp_load(extract, loaded_at, load_id))
+    store.replace_staged_load(stamp_load(extract, loaded_at, load_id), load_id)
     return load_id, int(seen.get["rows"])
 
 
@@ -122,16 +123,15 @@ def run_nightly(spark: SparkSession, source: DataFrame, store: Store, run_date:
     verdict = quality.gate(staged).first()
     passed = bool(verdict["passed"])
     if not passed:
+        _withdraw(spark, store, run_day, load_id)
         return NightlyRun(run_day, load_id, extracted, int(verdict["row_count"]), False,
                           verdict["problems"], 0, 0, ())
     dated = with_order_day(staged)
-    tag = F.lit(load_id).alias(LOAD_ID)
     # Rows loaded are counted while they are written, not by reading the tables again.
     fact_seen, kpi_seen = Observation("facts"), Observation("kpis")
-    store.write_facts(facts.fact_sales_by_rep(dated).select("*", tag)
-                      .observe(fact_seen, F.count(F.lit(1)).alias("rows")))
-    store.write_kpis(kpis.daily_kpis(dated).select("*", tag)
-                     .observe(kpi_seen, F.count(F.lit(1)).alias("rows")))
+    store.replace_loaded(
+        facts.fact_sales_by_rep(dated).observe(fact_seen, F.count(F.lit(1)).alias("rows")),
+        kpis.daily_kpis(dated).observe(kpi_seen, F.count(F.lit(1)).alias("rows")), load_id)
     loaded_facts = store.read_facts(spark, load_id)
     loaded_kpis = store.read_kpis(spark, load_id)
     sales = write_single_csv(loaded_facts.select(*FACT_COLUMNS), store.reports,
@@ -142,6 +142,21 @@ def run_nightly(spark: SparkSession, source: DataFrame, store: Store, run_date:
                       int(fact_seen.get["rows"]), int(kpi_seen.get["rows"]), (sales, ceo))
 
 
+def _withdraw(spark: SparkSession, store: Store, run_day: dt.date, load_id: str) -> None:
+    """Take back what an earlier run of the same load put into the warehouse and reports.
+
+    Reports that exist are replaced by ones without rows; other loads are left alone.
+    """
+    for path in (store.facts, store.kpis):
+        if hadoop_fs.exists(spark, f"{path}/{LOAD_ID}={load_id}"):
+            store.replace_loaded(spark.createDataFrame([], FACT_TABLE_SCHEMA),
+                                 spark.createDataFrame([], KPI_TABLE_SCHEMA), load_id)
+            break
+    for name, schema in ((sales_report_name(run_day), FACT_TABLE_SCHEMA), (ceo_dashboard_name(run_day), KPI_TABLE_SCHEMA)):
+        if hadoop_fs.exists(spark, f"{store.reports}/{name}"):
+            write_single_csv(spark.createDataFrame([], schema), store.reports, name)
+
+
 def backfill_kpis(dated: DataFrame, first_day: str | dt.date, last_day: str | dt.date,
                   day: str = "order_day") -> DataFrame:
     """The KPI row every nightly run of the range would load, computed in one job.
@@ -257,10 +272,12 @@ def late_rows_missed_by_nightly(spark: SparkSession, tables_dir: str) -> DataFra
     """Per order day the nightly loads covered, source rows they missed and their revenue.
 
     Rows entered after a day's nightly run carry that day's date but were never
-    extracted, so the loaded facts and KPI row of that day understate it.
+    extracted, so the loaded facts and KPI row of that day understate it.  Of a day whose
+    loads all failed the gate nothing was loaded, so all its rows are missed.
     """
+    staged, passing = _staged_loads(spark, tables_dir)
     return checks.rows_missing_from_staging(
-        inputs.dated_orders(spark, tables_dir), with_order_day(inputs.staged_orders(spark, tables_dir)))
+        inputs.dated_orders(spark, tables_dir), staged, staged.join(passing, LOAD_ID, "left_semi"))
 
 
 def amount_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

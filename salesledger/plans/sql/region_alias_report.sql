@@ -12,8 +12,4 @@ SELECT p.region, c.canonical_region,
        coalesce(p.region <> c.canonical_region, true) AS is_variant,
        p.orders, p.revenue
 FROM per_text p LEFT JOIN canonical c
-  ON lower(trim(translate(p.region, 'ÁÀÂÄÃÅáàâäãåÉÈÊËéèêëÍÌÎÏíìîïÓÒÔÖÕóòôöõÚÙÛÜúùûüÇçÑñÝýÿ',
-                                    'AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy'), ' '))
-   = lower(trim(translate(c.canonical_region,
-                          'ÁÀÂÄÃÅáàâäãåÉÈÊËéèêëÍÌÎÏíìîïÓÒÔÖÕóòôöõÚÙÛÜúùûüÇçÑñÝýÿ',
-                          'AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy'), ' '))
+  ON lower(trim(strip_accents(p.region), ' ')) = lower(trim(strip_accents(c.canonical_region), ' '))

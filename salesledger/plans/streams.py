@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from salesledger.functions.dates import order_day
 from salesledger.plans import inputs
 from salesledger.schemas import DEAD_LETTER_SCHEMA, with_load_id
-from salesledger.sinks import hadoop_fs
 from salesledger.sources.change_stream import committed_positions, read_change_stream
 from salesledger.streaming.consumer import ConsumerTables, capture_change_log, run_change_consumer
 from salesledger.streaming.incremental_kpis import IncrementalKpiTables, run_incremental_kpis
@@ -21,21 +20,14 @@ from salesledger.workspace import new_run_folder
 
 CONSUMER_OUTPUT = ["partition", "offset", "order_id", "sales_rep", "region", "product",
                    "amount", "order_date"]
+# Files of the mirrored log in one micro-batch, so a first start is not one batch of it all.
+FILES_PER_BATCH = 64
 DEAD_LETTER_COLUMNS = ["partition", "offset", "timestamp", "disposition", "value"]
 
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The change log as a stream, spread over the cores when it is a single file.
-
-    A file stream reads each file in one task, and decoding is CPU work per record, so
-    a log mirrored as one file is spread before it is decoded.  A mirror of many files
-    (or the Kafka source, with its ``minPartitions`` option) needs no extra shuffle.
-    """
-    path = inputs.change_log_path(tables_dir)
-    stream = read_change_stream(spark, path)
-    if hadoop_fs.is_file(spark, path):
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    """The change log as a stream, taken in batches of a bounded number of files."""
+    return read_change_stream(spark, inputs.change_log_path(tables_dir), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def consumed_rows(spark: SparkSession, tables: ConsumerTables) -> DataFrame:

@@ -3,8 +3,8 @@
 Spark writes a folder of part files; a report reader expects one named file.  The rows
 are written by one task into a scratch folder next to the target and the part file is
 then renamed onto the report name, replacing an earlier report of the same run date.
-Reports hold one day's facts or one KPI row, so a single writer task is enough; the
-sort before it runs on many tasks.
+Reports hold one day's facts or one KPI row, so a single task is enough to sort and
+write them.
 """
 
 from __future__ import annotations
@@ -40,8 +40,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str,
     spark = df.sparkSession
     scratch = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex[:12]}"
     if order_by:
-        # Sorted in parallel by range; one writer then reads the ranges in order.
-        one = df.orderBy(*order_by).coalesce(1)
+        one = df.repartition(1).sortWithinPartitions(*order_by)
     else:
         one = df.repartition(1)
     one.write.mode("errorifexists").options(**CSV_OPTIONS).csv(scratch)

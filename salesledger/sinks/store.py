@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesledger import schemas
 from salesledger.sinks import hadoop_fs
-from salesledger.sinks.tables import ensure_namespaces, replace_partitions
+from salesledger.sinks.tables import ensure_namespaces, replace_partition, replace_partitions
 
 LOAD_ID = "_load_id"
 
@@ -66,12 +66,18 @@ class Store:
                           load_id)
 
     def write_staging(self, stamped: DataFrame) -> None:
-        """Append stamped rows; a load id already present is replaced, others stay."""
+        """Append stamped rows of any loads; a load id already present is replaced, others stay."""
         replace_partitions(stamped.select(*schemas.STAGED_ORDERS.fieldNames()),
                            self.staging, [LOAD_ID])
 
     def write_facts(self, facts: DataFrame) -> None:
         replace_partitions(facts.select(*schemas.FACT_COLUMNS, LOAD_ID), self.facts, [LOAD_ID])
 
-    def write_kpis(self, kpis: DataFrame) -> None:
-        replace_partitions(kpis.select(*schemas.KPI_COLUMNS, LOAD_ID), self.kpis, [LOAD_ID])
+    def replace_staged_load(self, stamped: DataFrame, load_id: str) -> None:
+        """Make ``stamped`` the load's staged rows; with none, the load has none afterwards."""
+        replace_partition(stamped.drop(LOAD_ID), self.staging, LOAD_ID, load_id)
+
+    def replace_loaded(self, facts: DataFrame, kpis: DataFrame, load_id: str) -> None:
+        """Make these the load's facts and KPI row; rows of other loads stay."""
+        replace_partition(facts.select(*schemas.FACT_COLUMNS), self.facts, LOAD_ID, load_id)
+        replace_partition(kpis.select(*schemas.KPI_COLUMNS), self.kpis, LOAD_ID, load_id)

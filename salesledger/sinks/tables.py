@@ -41,14 +41,19 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     one file per partition instead of one per task and partition; leave it off for
     large partitions such as a whole load, which must stay spread over many tasks.
     """
-    if one_file_each:
-        df = df.repartition(*partition_by)
+    # Rebalancing gives each partition value few files and splits those that grow large.
+    df = df.repartition(*partition_by) if one_file_each else df.hint("rebalance", *partition_by)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Write ``df`` as the partition ``column = value``, replacing it even by no rows."""
+    (df.hint("rebalance").write.mode("overwrite").parquet(f"{path}/{column}={value}"))
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table with ``df``."""
     df.write.mode("overwrite").parquet(path)

@@ -23,14 +23,15 @@ def committed_positions(offsets: DataFrame, group_id: str) -> DataFrame:
             .groupBy("partition").agg(F.max("committed_offset").alias("committed_offset")))
 
 
-def kafka_starting_offsets(positions: DataFrame, topic: str) -> str:
+def kafka_starting_offsets(positions: DataFrame, topic: str, partitions: int) -> str:
     """The ``startingOffsets`` JSON for Spark's Kafka source.
 
-    Collects one row per topic partition, a number fixed by the topic's configuration.
-    Partitions the group never committed start at the earliest offset (-2).
+    Collects one row per topic partition, a number fixed by the topic's configuration.  The
+    source wants all ``partitions`` of the topic listed; those the group never committed
+    start at the earliest offset (-2).
     """
-    rows = positions.collect()
-    return json.dumps({topic: {str(r["partition"]): int(r["committed_offset"]) for r in rows}})
+    committed = {r["partition"]: int(r["committed_offset"]) for r in positions.collect()}
+    return json.dumps({topic: {str(p): committed.get(p, -2) for p in range(partitions)}})
 
 
 def from_positions(log: DataFrame, positions: DataFrame | None) -> DataFrame:
@@ -69,7 +70,6 @@ def read_change_stream(spark: SparkSession, path: str | None = None, *,
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").options(**kafka_options)
         reader = reader.option("subscribe", topic).option("startingOffsets", starting_offsets)
-        reader = reader.option("failOnDataLoss", "false")
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         if min_partitions:

@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from salesledger.functions.events import accepted_rows, decode_change_log
 from salesledger.operators.kpis import kpi_rows_from_totals
 from salesledger.schemas import CHANGE_LOG, KPI_COLUMNS, KPI_TABLE_SCHEMA
+from salesledger.sinks import hadoop_fs
 from salesledger.sinks.tables import replace_partitions, table_exists
-from salesledger.workspace import cut_lineage
+from salesledger.workspace import new_run_folder
 
 TOTAL_KEYS = ["order_date", "region", "sales_rep"]
 TOTAL_VALUES = ["revenue", "orders", "priced"]
@@ -57,6 +58,9 @@ class IncrementalKpiTables:
         return f"{self.root.rstrip('/')}/_checkpoints/incremental_kpis"
 
     def read_kpis(self, spark: SparkSession) -> DataFrame:
+        """The KPI rows; none before the first accepted, dated event."""
+        if not table_exists(spark, self.kpis):
+            return spark.createDataFrame([], KPI_TABLE_SCHEMA)
         return spark.read.schema(KPI_TABLE_SCHEMA).parquet(self.kpis).select(*KPI_COLUMNS)
 
 
@@ -95,12 +99,15 @@ def _fold(spark: SparkSession, updates: DataFrame, tables: IncrementalKpiTables)
               .agg(F.max_by(F.struct(*TOTAL_VALUES), F.col("_fresh")).alias("_t"))
               .select(*TOTAL_KEYS, *[F.col(f"_t.{c}").alias(c) for c in TOTAL_VALUES]))
     # The new totals are computed from the table they replace: materialise them first.
-    merged = cut_lineage(merged)
+    scratch = new_run_folder(spark, "daily-totals")
+    merged.write.parquet(scratch)
+    merged = spark.read.schema(TOTALS_SCHEMA).parquet(scratch)
     replace_partitions(merged, tables.totals, ["order_date"], one_file_each=True)
     kpis = (kpi_rows_from_totals(merged, ["order_date"])
             .withColumnRenamed("order_date", "report_date")
             .select(*KPI_COLUMNS))
     replace_partitions(kpis, tables.kpis, ["report_date"], one_file_each=True)
+    hadoop_fs.remove_own_folder(spark, scratch)
 
 
 def run_incremental_kpis(log_stream: DataFrame, tables: IncrementalKpiTables,
