@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from salesledger.workspace import cut_lineage
 
+#: Links that one task reads in a round; few links would otherwise be spread over many small files.
+LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of ``links``.
@@ -31,5 +34,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen = state
+        edges = edges.coalesce(1 + state[0] // LINKS_PER_TASK)
     return edges.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
         edges.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct())

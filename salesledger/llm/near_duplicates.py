@@ -165,7 +165,7 @@ def _rarest(compared: DataFrame) -> DataFrame:
     """The deviations by which to find partners, as rows with ``token`` and ``left``, the number
     of deviations from there on.  Of the added shingles those that the fewest documents add to
     the same hub come first."""
-    kept = [c for c in compared.columns if c not in ("added", "missing")]
+    kept = ["a", "b", "linked", "size", "count", "weight", "first", "component"]
     added = compared.select(*kept, F.explode("added").alias("token"))
     counts = added.groupBy("a", "token").agg(F.count("*").alias("_n"))
     order = Window.partitionBy("a", "b").orderBy("_n", "token")
