@@ -12,8 +12,11 @@ from __future__ import annotations
 import math
 import os
 import re
+import sys
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 
 SPACE = "▁"
@@ -55,12 +58,28 @@ class Pieces:
         self.byte_score = min(self.scores.values()) - BYTE_PENALTY
         #: Scores of pieces, and None for what only ends a piece; anything else ends none.
         self.tails = {p[i:]: None for p in self.ids for i in range(1, len(p))} | self.scores
-        #: Reports the pieces in a text as (last character, (length, score, id)), by last character.
+        #: Length, score and id by id, once as tuples and once as arrays.
+        self.known = {i: (len(p), self.scores[p], i) for p, i in self.ids.items()}
+        self.lengths, self.score_of = np.zeros(len(every), np.int64), np.zeros(len(every))
+        for i, (length, score, _) in self.known.items():
+            self.lengths[i], self.score_of[i] = length, score
+        #: Reports the pieces in a text as (last character, id), by last character.
         self.finder = ahocorasick.Automaton()
-        for piece, score in self.scores.items():
-            self.finder.add_word(piece, (len(piece), score, self.ids[piece]))
+        for piece, i in self.ids.items():
+            self.finder.add_word(piece, i)
         self.finder.make_automaton()
         self.single = {p for p in self.ids if len(p) == 1}
+        #: Whether a code point has a piece of its own.
+        self.has_piece = np.zeros(sys.maxunicode + 1, bool)
+        self.has_piece[[*map(ord, self.single)]] = True
+        #: The trie of pieces: children by (node, character) in order, and the piece at each node or -1.
+        nodes = {"": 0}
+        for piece in sorted(self.ids):
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        steps = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), node) for p, node in nodes.items() if p)
+        self.steps, self.children = np.array(steps, np.int64).T.copy()
+        self.piece_at = np.array([self.ids.get(p, -1) for p in nodes])
         self.bytes_of = {i: p.encode() for p, i in self.ids.items()} | {
             i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 
@@ -68,6 +87,38 @@ class Pieces:
         """The parts of a text that are segmented alone; a text starts as after a space."""
         return PRE_TOKEN.findall(" " + text) if text else []
 
+    def all_pre_tokens(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """:meth:`pre_tokens` of all texts in one array, and how many each text has."""
+        raw = [f" {text}".encode() if text else b"" for text in texts]
+        data, ends = b"".join(raw), np.cumsum([0, *map(len, raw)])
+        chars = np.frombuffer(data, np.uint8)
+        space, line = chars == ord(" "), chars == ord("\n")
+        opens = np.ones(len(chars) + 1, bool)
+        opens[1:-1] = space[1:] & ~space[:-1] | line[1:] | line[:-1]
+        opens[ends] = True
+        starts = np.flatnonzero(opens)
+        tokens = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
+        return tokens, np.diff(np.searchsorted(starts, ends))
+
+    def find_all(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pieces in a text of code points end (exclusive), and their ids.
+
+        All places walk down the trie together; each round drops those with no way on.
+        """
+        at, node = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+        ends, ids = [at[:0]], [at[:0]]
+        while len(at):
+            step = node << 21 | chars[at]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            on = self.steps[place] == step
+            at, node = at[on] + 1, self.children[place[on]]
+            piece = self.piece_at[node]
+            ends.append(at[piece >= 0])
+            ids.append(piece[piece >= 0])
+            inside = at < len(chars)
+            at, node = at[inside], node[inside]
+        return np.concatenate(ends), np.concatenate(ids)
+
     def spelled_out(self, ids: list[int]) -> tuple[int, ...]:
         """Ids in which a character without a piece stands as the complement of its code point."""
         if min(ids, default=0) >= 0:
