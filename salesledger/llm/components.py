@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.workspace import cut_lineage
-
-#: Links that one task reads in a round; few links would otherwise be spread over many small files.
-LINKS_PER_TASK = 100_000
+from salesledger.llm.documents import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours of a node to the smallest one, until the links form one star per component.
     Only links move between tasks; the driver compares two checksums per round.
     """
-    edges = cut_lineage(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
-                        .where("v <> u").distinct())
-    seen = None
-    while True:
+    edges = stored(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
+                   .where("v <> u").distinct())
+    state, seen = _checksum(edges), None
+    while state != seen:
         both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
         least = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"))
         large = both.where("u > v").join(least, "v").select(F.col("u").alias("v"), F.col("m").alias("u")).distinct()
@@ -29,11 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         hooked = large.join(least, "v")
         small = hooked.select("v", F.col("m").alias("u")).unionByName(
             hooked.select(F.col("u").alias("v"), F.col("m").alias("u"))).where("v <> u").distinct()
-        edges = cut_lineage(small)
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-        edges = edges.coalesce(1 + state[0] // LINKS_PER_TASK)
+        edges = stored(small)
+        state, seen = _checksum(edges), state
     return edges.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
         edges.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct())
+
+
+def _checksum(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.sources.tables import TableSet
+from salesledger.workspace import new_run_folder
 
 #: A word is a run of characters other than space, tab and the line breaks up to \r.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,6 +21,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     return spark.read.parquet(TableSet(tables_dir).path(name)).select(*columns)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table to the session's shared folder and read back.
+
+    That cuts its lineage and survives lost executors.  Spark knows the size of a table, so it
+    sends a small one to the other side of a join and shuffles a large one.
+    """
+    path = f"{new_run_folder(df.sparkSession, 'step')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def word_count(text: Column) -> Column:
     """Words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesledger.llm.components import connected_components
-from salesledger.llm.documents import map_text, read_table
-from salesledger.workspace import cut_lineage
+from salesledger.llm.documents import SLICE_BYTES, map_text, read_table, slices, stored
 
 BANDS, ROWS = 10, 2
 #: Least similarity of linked documents, in percent.
@@ -124,28 +123,19 @@ def _deviations(hub: np.ndarray, other: np.ndarray) -> tuple[bool, int, int, np.
     return linked, count, weight, added, first, missing[:max(0, first - len(added))]
 
 
-def _shingles(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """``doc`` and ``set`` (packed shingle hashes) of the documents in ``pairs`` (a, b)."""
-    def start() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            sets = [s.tobytes() for s in shingle_sets([t or b"" for t in batch.column("_text").to_pylist()], width)]
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc", "set"])
-        return work
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("_text")).join(needed, "doc_id", "left_semi")
-    return cut_lineage(map_text(texts, "_text", "doc bigint, set binary", start))
-
-
 def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """``pairs`` (a, b) with ``linked``, b's ``size`` and its deviations from a."""
+    """``pairs`` (a, b) with ``linked``, b's ``size`` and its deviations from a.
+
+    Texts move between tasks, not their shingles, which take several times the room.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, last, hub = [], None, None
-            for a, b in zip(batch.column("_set_a"), batch.column("_set_b")):
-                if (raw := a.as_py()) != last:
-                    last, hub = raw, np.frombuffer(raw, np.uint64)
-                other = np.frombuffer(b.as_py(), np.uint64)
+        last, hub = None, None
+        for batch in (part for whole in batches for part in slices(whole, "_text_b", SLICE_BYTES)):
+            rows = []
+            others = shingle_sets([t or b"" for t in batch.column("_text_b").to_pylist()], width)
+            for a, text, other in zip(batch.column("a").to_pylist(), batch.column("_text_a"), others):
+                if a != last:
+                    last, hub = a, shingle_sets([text.as_py() or b""], width)[0]
                 linked, count, weight, added, first, missing = _deviations(hub, other)
                 rows.append((linked, len(other), count, weight, added.view(np.int64), first, missing.view(np.int64)))
             tokens = pa.list_(pa.int64())
@@ -154,10 +144,10 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns],
                                                  ["a", "b", "linked", "size", "count", "weight", "added", "first", "missing"])
 
-    sets = _shingles(docs, pairs, width)
-    both = (pairs.join(sets.select(F.col("doc").alias("b"), F.col("set").alias("_set_b")), "b")
-            .join(sets.select(F.col("doc").alias("a"), F.col("set").alias("_set_a")), "a"))
-    return cut_lineage(both.select("a", "b", "_set_a", "_set_b").mapInArrow(
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("_text"))
+    hubs = texts.select(F.col("doc_id").alias("a"), F.col("_text").alias("_text_a")).join(pairs, "a", "left_semi")
+    both = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("_text").alias("_text_b")), "b").join(hubs, "a")
+    return stored(both.select("a", "b", "_text_a", "_text_b").mapInArrow(
         compare, "a bigint, b bigint, linked boolean, size bigint, count bigint, weight bigint, added array<bigint>, first bigint, missing array<bigint>"))
 
 
@@ -166,10 +156,11 @@ def _rarest(compared: DataFrame) -> DataFrame:
     of deviations from there on.  Of the added shingles those that the fewest documents add to
     the same hub come first."""
     kept = ["a", "b", "linked", "size", "count", "weight", "first", "component"]
-    added = compared.select(*kept, F.explode("added").alias("token"))
+    added = compared.select("a", "b", F.explode("added").alias("token"))
     counts = added.groupBy("a", "token").agg(F.count("*").alias("_n"))
     order = Window.partitionBy("a", "b").orderBy("_n", "token")
-    rare = added.join(counts, ["a", "token"]).withColumn("_place", F.row_number().over(order)).where("_place <= first")
+    rare = added.join(counts, ["a", "token"]).withColumn("_place", F.row_number().over(order)).join(
+        compared.select(*kept), ["a", "b"]).where("_place <= first")
     missing = compared.select(*kept, F.size("added").alias("_added"), F.posexplode("missing").alias("_place", "token"))
     return rare.select(*kept, "token", (F.col("count") - F.col("_place") + 1).alias("left")).unionByName(
         missing.select(*kept, "token", (F.col("count") - F.col("_added") - F.col("_place")).alias("left")))
@@ -182,7 +173,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     ``SIMILAR`` to 100 or more.  A null text, or one without words, is linked with nothing.
     Repeated rows of one id are one document; an empty table gives an empty result.
     """
-    signed = cut_lineage(_signatures(docs, width))
+    signed = stored(_signatures(docs, width))
     same = ["_digest", "_digest2", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("doc"), F.any_value("_bands").alias("_bands"))
@@ -190,29 +181,31 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
                        for i, j in combinations(range(BANDS), 2)])
     entries = classes.select("doc", F.explode(tables).alias("key"))
     hubs = entries.groupBy("key").agg(F.min("doc").alias("a"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    pairs = cut_lineage(entries.join(hubs, "key").where("doc <> a").select("a", F.col("doc").alias("b")).distinct())
+    pairs = stored(entries.join(hubs, "key").where("doc <> a").select("a", F.col("doc").alias("b")).distinct())
     compared = _compared(pairs, docs, width)
     links = compared.where("linked").select("a", "b")
 
-    placed = _with_component(compared.withColumn("doc", F.col("b")), links)
-    tokens = cut_lineage(_rarest(placed).select("a", "b", "linked", "size", "weight", "component", "token", "left"))
+    stars = connected_components(links)
+    placed = stored(_with_component(compared.withColumn("doc", F.col("b")), stars))
+    tokens = stored(_rarest(placed).select("a", "b", "linked", "size", "weight", "component", "token", "left"))
     apart = tokens.where(~F.col("linked")).select("a", "token", F.col("b").alias("c"), F.col("size").alias("_size"),
                                                   F.col("weight").alias("_weight"), F.col("component").alias("_other"), F.col("left").alias("_left"))
     # Sizes must fit, and enough deviations must be left from the first common one on.
     alike = ((F.least("size", "_size") * 100 >= F.greatest("size", "_size") * SIMILAR)
              & (F.least("left", "_left") * (100 + SIMILAR) >= F.col("weight") + F.col("_weight")))
-    missed = cut_lineage(tokens.join(apart, ["a", "token"]).where((F.col("component") != F.col("_other")) & alike).select(
+    missed = stored(tokens.join(apart, ["a", "token"]).where((F.col("component") != F.col("_other")) & alike).select(
         F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(_compared(missed, docs, width).where("linked").select("a", "b"))
+    links = stars.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(
+        _compared(missed, docs, width).where("linked").select("a", "b"))
 
-    final = _with_component(classes.select(*same, "doc"), links)
+    final = _with_component(classes.select(*same, "doc"), connected_components(links))
     return signed.select("doc_id", *same).join(final.drop("doc"), same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).distinct()
 
 
-def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``component`` to rows with a ``doc``; one without links is its own."""
-    found = connected_components(links).select(F.col("node").alias("doc"), F.col("component").alias("_found"))
+    found = components.select(F.col("node").alias("doc"), F.col("component").alias("_found"))
     return rows.join(found, "doc", "left").withColumn("component", F.coalesce("_found", "doc")).drop("_found")
 
 
