@@ -14,6 +14,7 @@ from salesledger.operators import cdc, facts, kpis, upsert
 from salesledger.plans import inputs
 from salesledger.schemas import KPI_COLUMNS
 from salesledger.sinks.tables import replace_partitions, table_exists
+from salesledger.sources.tables import read_change_log
 from salesledger.workspace import cut_lineage, new_run_folder
 
 
@@ -55,6 +56,12 @@ def late_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.late_events(inputs.accepted_changes(spark, tables_dir))
 
 
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer group is behind the end of the change log, per partition."""
+    return cdc.consumer_lag(read_change_log(spark, inputs.change_log_path(tables_dir)),
+                            inputs.consumer_offsets(spark, tables_dir))
+
+
 def merge_into_current_orders(spark: SparkSession, changes: DataFrame, path: str,
                               buckets: int = upsert.BUCKETS) -> None:
     """Merge decoded change records into the current-orders state table at ``path``.

@@ -7,11 +7,11 @@ import os
 import duckdb
 import pytest
 
-from salesledger.plans import nightly, source_reports
+from salesledger.plans import change_feed, nightly, source_reports
 from salesledger.plans.sql import names, statement
 from tests.conftest import assert_same_rows
 
-TABLES = ["source_orders", "staged_orders", "rep_roster"]
+TABLES = ["source_orders", "staged_orders", "rep_roster", "order_changes", "consumer_offsets"]
 FOLDERS = ["odd", "sf0.001", "sf0.01"]
 QUERIES = {
     "source_scan": source_reports.source_scan,
@@ -37,6 +37,7 @@ QUERIES = {
     "sales_outside_employment": source_reports.sales_outside_employment,
     "amount_corrections": nightly.amount_corrections,
     "region_alias_report": source_reports.region_alias_report,
+    "consumer_lag": change_feed.consumer_lag,
 }
 
 
