@@ -1,7 +1,7 @@
 """Secrets in texts, found by reading them as source code and configuration.
 
-The scan lexes every ``name = literal`` and ``name: literal`` pair, remembers the constants a
-text defines, follows names that are assigned from other names, and scores each literal by
+The scan lexes every ``name = literal`` and ``name: literal`` pair, quoted or as the unquoted
+value of a configuration line (.env, INI, properties, YAML), remembers the constants a text defines, follows names that are assigned from other names, and scores each literal by
 how sensitive its target name is.  Three fixed rules run on the same lexed text: a value
 after a secret's name (``assign``), access key ids (``access``) and long hexadecimal runs
 (``hex``).  ``literal`` marks what only the scored pairs find.  Spans are in code points, end
@@ -33,6 +33,10 @@ SIGN = re.compile(rb"[=:]")
 NAME_BEFORE = re.compile(rb"""([A-Za-z_][A-Za-z0-9_.-]{0,63})["'\]]{0,2}[\x20\t]{0,8}$""")
 VALUE_AFTER = re.compile(
     rb"""[=>]?[\x20\t]{0,8}(?:"([^"\n]{1,512})"|'([^'\n]{1,512})'|([A-Za-z_][A-Za-z0-9_.]{0,63})(?=[\x20\t]{0,8}(?:[;,)\n]|$)))""")
+#: An unquoted value that fills its line up to a comment.
+BARE_VALUE = re.compile(rb"""[\x20\t]*+(?!(?<=\s)#)(\S++)(?=[\x20\t\r]*+(?:\n|$|[#;]|//))""")
+#: A name that ends like a statement, a call or a subscript: code, not a configuration value.
+EXPRESSION = re.compile(rb"""[A-Za-z_.]++(?:[;,)]+|[(\[](?:["'A-Za-z_].*)?[)\]][;,]?)""")
 NAME_WORDS = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 #: How sensitive the words of a target name are.
@@ -59,16 +63,23 @@ def literal_score(value: bytes) -> int:
 def name_literal_pairs(text: bytes) -> Iterator[tuple[bytes, int, int]]:
     """(name, start, end) of the literal each name gets, constants followed through names."""
     constants: dict[bytes, tuple[int, int]] = {}
+    line_end = 0
     for sign in SIGN.finditer(text):
         at = sign.start()
+        first = at >= line_end
+        if first:
+            line_end = text.find(b"\n", at) % (len(text) + 1)
         before = NAME_BEFORE.search(text, max(0, at - 80), at)
-        value = before and VALUE_AFTER.match(text, at + 1)
-        if not value:
+        if not before:
             continue
-        name = before[1]
-        span = constants.get(value[3]) if value[3] else value.span(1 if value[1] else 2)
+        name, value = before[1], VALUE_AFTER.match(text, at + 1)
+        span = value and (constants.get(value[3]) if value[3] else value.span(1 if value[1] else 2))
         if span:
             constants[name] = span
+        elif first and (bare := BARE_VALUE.match(text, at + 1)) and not EXPRESSION.fullmatch(bare[1]):
+            span = constants.get(bare[1]) or bare.span(1)
+            constants.setdefault(name, span)
+        if span:
             yield name, *span
 
 
