@@ -32,7 +32,7 @@ HEX = re.compile(rb"[0-9a-f]{24,}")
 SIGN = re.compile(rb"[=:]")
 NAME_BEFORE = re.compile(rb"""([A-Za-z_][A-Za-z0-9_.-]{0,63})["'\]]{0,2}[\x20\t]{0,8}$""")
 VALUE_AFTER = re.compile(
-    rb"""[=>]?[\x20\t]{0,8}(?:"([^"\n]{1,512})"|'([^'\n]{1,512})'|([A-Za-z_][A-Za-z0-9_.]{0,63})(?=[\x20\t]{0,8}(?:[;,)\n]|$)))""")
+    rb"""[=>]?[\x20\t]{0,8}(?:"([^"\n]++)"|'([^'\n]++)'|([A-Za-z_][A-Za-z0-9_.]{0,63})(?=[\x20\t]{0,8}(?:[;,)\n]|$)))""")
 #: An unquoted value that fills its line up to a comment.
 BARE_VALUE = re.compile(rb"""[\x20\t]*+(?!(?<=\s)#)(\S++)(?=[\x20\t\r]*+(?:\n|$|[#;]|//))""")
 #: A name that ends like a statement, a call or a subscript: code, not a configuration value.

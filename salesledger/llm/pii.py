@@ -32,7 +32,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-LOGIN = re.compile(r"://([^\s/@:?#]{1,256}:[^\s/@?#]{1,256})@")
+LOGIN = re.compile(r"://([^\s/@:?#]++:[^\s/@?#]++)@")
 NUMBER_AFTER_CUE = re.compile(
     r"(?:\x20?(?i:no\.?|nr\.?|number|id))?[\x20:#=]{1,4}"
     r"([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}|[0-9](?:[\x20-]?[0-9]){5,17})(?![A-Za-z0-9])")
