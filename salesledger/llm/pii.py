@@ -36,6 +36,12 @@ LOGIN = re.compile(r"://([^\s/@:?#]++:[^\s/@?#]++)@")
 NUMBER_AFTER_CUE = re.compile(
     r"(?:\x20?(?i:no\.?|nr\.?|number|id))?[\x20:#=]{1,4}"
     r"([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}|[0-9](?:[\x20-]?[0-9]){5,17})(?![A-Za-z0-9])")
+#: Characters of an IBAN by country.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 Span = tuple[str, int, int]
 
@@ -65,6 +71,20 @@ def passes_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def leading_iban(run: str) -> str:
+    """The IBAN that groups of capitals and digits start with, or an empty text.
+
+    Its country sets where it ends; for other countries the longest that passes counts.
+    """
+    groups = run.split(" ")
+    for count in range(len(groups), 0, -1):
+        size = sum(map(len, groups[:count]))
+        iban = " ".join(groups[:count])
+        if size >= 15 and size == IBAN_SIZES.get(run[:2], size) and passes_iban(iban):
+            return iban
+    return ""
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -115,8 +135,8 @@ def span_finder() -> Callable[[str], list[Span]]:
                 if m := LOGIN.match(text, at):
                     spans.append(("login", *m.span(1)))
             elif not text[at - 1:at].isalnum() and (m := NUMBER_AFTER_CUE.match(text, last + 1)):
-                if m[1][0].isdigit() or passes_iban(m[1]):
-                    spans.append(("account", *m.span(1)))
+                if number := m[1] if m[1][0].isdigit() else leading_iban(m[1]):
+                    spans.append(("account", m.start(1), m.start(1) + len(number)))
         return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) if len(spans) > 1 else spans
     return find
 
