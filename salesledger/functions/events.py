@@ -17,6 +17,8 @@ Every record gets exactly one disposition, the first that applies:
 ``accepted``    everything else; only these are staged and loaded
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,29 +58,34 @@ def _computed_once(df: DataFrame, keep: list[str], **columns: Column) -> DataFra
     return df.select(*keep, F.inline(F.array(generated)))
 
 
-def decode_change_log(log: DataFrame) -> DataFrame:
+def decode_change_log(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode the ``value`` bytes of a change log and judge each record.
 
-    Keeps ``partition``, ``offset``, ``timestamp`` and ``value`` and adds ``op``,
+    Keeps ``partition``, ``offset``, ``timestamp``, ``value`` and the columns ``keep`` and adds ``op``,
     ``disposition``, the ``after`` object as a map of variants, the six typed row fields
     (``order_date`` still as text), ``order_date_days`` for integer dates and the JSON
     type names of ``order_id``, ``amount`` and ``order_date``.  Works on batch and
-    streaming frames alike and needs no shuffle.
+    streaming frames alike and needs no shuffle.  Sets ``spark.sql.variant.allowDuplicateKeys``
+    for the session.
     """
     # A repeated name keeps its last value, as JSON readers do.
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
-    # The parser stops after one value and ignores what follows.  Only a text that is one
-    # value by itself is valid both as an array's element and as a field.
-    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # The parser stops after one value and ignores what follows.  Inside an array it stops at the
+    # bracket that closes it, so text after the object shows, unless the text itself has one there.
+    # Then the text must be valid as a field too.
+    array = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    closes_early = text.rlike(r"\}\s*\]")
     field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    top = F.when(F.is_valid_utf8(text) & element.isNotNull(), F.try_variant_get(field, "$.v", OBJECT))
-    position = ["partition", "offset", "timestamp", "value"]
+    position = ["partition", "offset", "timestamp", "value", *keep]
     parsed = _computed_once(
-        log, position,
-        _empty=F.col("value").isNull() | (F.octet_length("value") == 0), _top=top)
+        log, position, _empty=F.col("value").isNull() | (F.octet_length("value") == 0), _array=array,
+        _whole=F.when(closes_early, field.isNotNull()).otherwise(True))
+    alone = F.col("_whole") & F.try_variant_get("_array", "$[1]", "variant").isNull()
+    opened = _computed_once(parsed, [*position, "_empty"],
+                            _top=F.when(alone, F.try_variant_get("_array", "$[0]", OBJECT)))
     unwrapped = _computed_once(
-        parsed, [*position, "_empty", "_top"],
+        opened, [*position, "_empty", "_top"],
         _wrapped=F.map_contains_key("_top", "payload"),
         _payload=F.try_variant_get(_field(F.col("_top"), "payload"), "$", OBJECT))
     event = F.when(F.col("_wrapped"), F.col("_payload")).otherwise(F.col("_top"))

@@ -36,7 +36,7 @@ STATE_SCHEMA = T.StructType([
 
 def change_records(decoded: DataFrame) -> DataFrame:
     """Decoded changes that can be applied: op c, r, u or d with an integer order id
-    (from ``after``; for a delete also from ``before``)."""
+    (from ``after``; for a delete also from ``before``).  ``_at`` is the time of the message."""
     usable = decoded.where(~F.col("disposition").isin("tombstone", "malformed")
                            & F.col("op").isin(*APPLIED_OPS))
     order_id = F.when(F.col("op") == "d", F.coalesce("order_id", "before_order_id")) \
@@ -48,6 +48,7 @@ def change_records(decoded: DataFrame) -> DataFrame:
         order_id.alias("order_id"), F.col("offset").alias("_offset"),
         F.col("partition").alias("_partition"), gone.alias("_deleted"),
         "sales_rep", "region", "product", "amount", date.alias("order_date"),
+        F.col("timestamp").alias("_at"),
     ).where(F.col("order_id").isNotNull())
 
 

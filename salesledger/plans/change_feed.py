@@ -7,16 +7,24 @@ shuffles.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.operators import cdc, facts, kpis, upsert
+from salesledger.operators import cdc, facts, kpis, upsert, versions
 from salesledger.plans import inputs
 from salesledger.schemas import KPI_COLUMNS
+from salesledger.sinks.order_ranges import OrderRanges, merge_report
 from salesledger.sinks.tables import replace_partitions, table_exists
 from salesledger.sources.tables import read_change_log
 from salesledger.workspace import cut_lineage, new_run_folder
 
+# The example merge adds the records of the log's last day.
+MERGE_SINCE = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
+# Ids in a range of the example's table; one day of orders then falls into one or two ranges.
+MERGE_RANGE_IDS = 1 << 12
+
 
 def cdc_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.dispositions(inputs.decoded_changes(spark, tables_dir))
@@ -97,3 +105,27 @@ def current_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = kpis.daily_kpis(current, day="order_date", keys=["order_date"])
     return rows.drop("report_date").withColumnRenamed("order_date", "report_date") \
         .select(*KPI_COLUMNS)
+
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each order with the time it was valid, so past states can be queried."""
+    return versions.order_versions(upsert.change_records(inputs.decoded_changes(spark, tables_dir)))
+
+
+def order_range_merge(spark: SparkSession, tables_dir: str, since: dt.datetime = MERGE_SINCE,
+                      range_ids: int = MERGE_RANGE_IDS) -> DataFrame:
+    """What merging the newest records did to a current-orders table stored by order-id range.
+
+    The table first takes the records before ``since``; the new ones are, in each topic
+    partition, the first record sent then or later and all that follow it.
+    """
+    log = read_change_log(spark, inputs.change_log_path(tables_dir))
+    first_new = log.where(F.col("timestamp") >= F.lit(since).cast("timestamp")).groupBy(
+        F.col("partition").alias("_partition")).agg(F.min("offset").alias("_from"))
+    # One row per topic partition.
+    records = cut_lineage(upsert.change_records(inputs.decoded_changes(spark, tables_dir))
+                          .join(F.broadcast(first_new), "_partition", "left"))
+    is_new = F.coalesce(F.col("_offset") >= F.col("_from"), F.lit(False))
+    table = OrderRanges(new_run_folder(spark, "order-ranges") + "/current_orders", range_ids)
+    table.merge(records.where(~is_new))
+    return merge_report(table, table.merge(records.where(is_new)))

@@ -16,6 +16,7 @@ from salesledger.schemas import DEAD_LETTER_SCHEMA, with_load_id
 from salesledger.sources.change_stream import committed_positions, read_change_stream
 from salesledger.streaming.consumer import ConsumerTables, capture_change_log, run_change_consumer
 from salesledger.streaming.incremental_kpis import IncrementalKpiTables, run_incremental_kpis
+from salesledger.streaming.live_facts import LiveFactTables, run_live_facts
 from salesledger.workspace import new_run_folder
 
 CONSUMER_OUTPUT = ["partition", "offset", "order_id", "sales_rep", "region", "product",
@@ -80,3 +81,10 @@ def incremental_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = IncrementalKpiTables(new_run_folder(spark, "incremental-kpis"))
     run_incremental_kpis(_log_stream(spark, tables_dir), tables)
     return tables.read_kpis(spark)
+
+
+def live_sales_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rep facts over the orders as they are after the whole log, kept up to date batch by batch."""
+    tables = LiveFactTables(new_run_folder(spark, "live-facts"))
+    run_live_facts(_log_stream(spark, tables_dir), tables)
+    return tables.read_facts(spark)

@@ -41,8 +41,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     one file per partition instead of one per task and partition; leave it off for
     large partitions such as a whole load, which must stay spread over many tasks.
     """
-    # Rebalancing gives each partition value few files and splits those that grow large.
-    df = df.repartition(*partition_by) if one_file_each else df.hint("rebalance", *partition_by)
+    if one_file_each:
+        # A fixed number of tasks: small partitions would else be merged into one task, which then
+        # opens one file after another.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(tasks, *partition_by)
+    else:
+        # Rebalancing gives each partition value few files and splits those that grow large.
+        df = df.hint("rebalance", *partition_by)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)

@@ -90,27 +90,26 @@ def _progress_rows(batch: DataFrame, group_id: str, topic: str | None,
                     "partition", "committed_offset", committed_at.alias("committed_at")))
 
 
+def load_rows(accepted: DataFrame, tables: ConsumerTables, load_id: str, stamp: F.Column) -> None:
+    """Stage accepted rows and load each one alone, as the load ``load_id``; a repeat replaces it."""
+    replace_partitions(_stage_rows(accepted, stamp, load_id), tables.staging, [LOAD_KEY])
+    for path, rows in ((tables.facts, fact_rows(accepted)), (tables.kpis, kpi_rows(accepted))):
+        replace_partitions(rows.withColumn(LOAD_KEY, F.lit(load_id)), path, [LOAD_KEY])
+
+
 def write_consumer_batch(batch: DataFrame, batch_id: int, tables: ConsumerTables,
                          consumer: str, group_id: str, topic: str | None = None,
                          loaded_at: dt.datetime | None = None) -> None:
     """Write one micro-batch of change-log records as one load of every table."""
     load_id = f"{consumer}-{batch_id:012d}"
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
-    decoded = decode_change_log(batch.select(*[f.name for f in schemas.CHANGE_LOG.fields]))
+    decoded = decode_change_log(batch.select(*schemas.CHANGE_LOG.fieldNames()), keep=["topic"])
     decoded = decoded.persist()
     try:
-        accepted = accepted_rows(decoded)
-        tagged = {"staging": _stage_rows(accepted, stamp, load_id),
-                  "facts": fact_rows(accepted),
-                  "kpis": kpi_rows(accepted),
-                  "dead_letter": failed_events(decoded)}
-        for name, rows in tagged.items():
-            if name != "staging":
-                rows = rows.withColumn(LOAD_KEY, F.lit(load_id))
-            replace_partitions(rows, getattr(tables, name), [LOAD_KEY])
-        progress = _progress_rows(batch, group_id, topic, stamp).withColumn(
-            LOAD_KEY, F.lit(load_id))
-        replace_partitions(progress, tables.progress, [LOAD_KEY])
+        load_rows(accepted_rows(decoded), tables, load_id, stamp)
+        for path, rows in ((tables.dead_letter, failed_events(decoded)),
+                           (tables.progress, _progress_rows(decoded, group_id, topic, stamp))):
+            replace_partitions(rows.withColumn(LOAD_KEY, F.lit(load_id)), path, [LOAD_KEY])
     finally:
         decoded.unpersist()
 
