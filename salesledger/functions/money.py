@@ -1,7 +1,12 @@
-"""Money expressions: NaN handling and wire-encoded decimals."""
+"""Money expressions: NaN handling, sums that amounts can leave again, and wire-encoded decimals."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MONEY = T.DecimalType(38, 12)
+#: Amounts from here on don't fit ``MONEY`` with room for a sum and are summed as doubles.
+HUGE = 1e14
 
 
 def amount_or_null(amount: Column) -> Column:
@@ -13,6 +18,16 @@ def amount_or_null(amount: Column) -> Column:
     return F.nanvl(amount, F.lit(None).cast("double"))
 
 
+def cancelling_parts(amount: Column) -> tuple[Column, Column]:
+    """An amount as a decimal and, if it is too large for one, as a double; the other part is 0.
+
+    Sums of decimals don't depend on the order of the rows, and what is subtracted again leaves
+    nothing behind.
+    """
+    small = F.abs(amount) < HUGE
+    return F.when(small, amount).otherwise(0.0).cast(MONEY), F.when(small, 0.0).otherwise(amount)
+
+
 def decimal_from_base64(text: Column, scale: int = 2) -> Column:
     """Read base64 text of a big-endian two's-complement unscaled integer.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.operators.quality import gate
+from salesledger.operators.quality import DUPLICATE_ID_MESSAGE, NEGATIVE_AMOUNT_MESSAGE, NULL_AMOUNT_MESSAGE, gate
 from salesledger.schemas import ORDER_COLUMNS
 
 
@@ -48,3 +48,23 @@ def day_outcomes(source: DataFrame, staged: DataFrame) -> DataFrame:
     outcome = F.when(same, "current").when(F.col("passed"), "reloaded").otherwise("rejected")
     return day_differences(source, last_loads(staged)).join(passed, "order_day", "left") \
         .withColumn("outcome", outcome).drop("passed")
+
+
+def rejected_rows(staged: DataFrame) -> DataFrame:
+    """The distinct rows of every day whose last load fails the quality gate, with their ``problems``.
+
+    Rows are compared in the six order columns, nulls and NaN included; ``copies`` counts equal ones.
+    Copies are no problem, as one of them is good; another row with the same order id is.  Rows
+    without problems pass the gate together.
+    """
+    last = last_loads(staged)
+    failed = gate(last, ["order_day"]).where("NOT passed").select("order_day")
+    rows = last.join(failed, "order_day", "left_semi").groupBy("order_day", "_load_id", *ORDER_COLUMNS).agg(
+        F.count("*").alias("copies"))
+    shared = rows.groupBy("order_day", F.col("order_id").alias("_id")).agg(F.count("*").alias("_rows")).where("_rows > 1") \
+        .withColumnRenamed("order_day", "_of")
+    amount = F.col("amount")
+    problems = F.concat_ws("; ", F.when(amount.isNull() | F.isnan(amount), NULL_AMOUNT_MESSAGE),
+                           F.when(amount < 0, NEGATIVE_AMOUNT_MESSAGE), F.when(F.col("_rows").isNotNull(), DUPLICATE_ID_MESSAGE))
+    same = (F.col("order_day") == F.col("_of")) & F.col("order_id").eqNullSafe(F.col("_id"))
+    return rows.join(shared, same, "left").withColumn("problems", F.nullif(problems, F.lit(""))).drop("_of", "_id", "_rows")

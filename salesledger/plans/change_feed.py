@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.operators import cdc, facts, kpis, upsert, versions
+from salesledger.operators import cdc, facts, kpis, restatements, upsert, versions
 from salesledger.plans import inputs
 from salesledger.schemas import KPI_COLUMNS
 from salesledger.sinks.order_ranges import OrderRanges, merge_report
@@ -112,6 +112,13 @@ def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.order_versions(upsert.change_records(inputs.decoded_changes(spark, tables_dir)))
 
 
+def kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order day's revenue and orders as known at the end of every day on which messages came."""
+    log = read_change_log(spark, inputs.change_log_path(tables_dir))
+    return restatements.kpi_restatements(upsert.change_records(inputs.decoded_changes(spark, tables_dir)),
+                                         log.select(F.to_date("timestamp").alias("known_on")).distinct())
+
+
 def order_range_merge(spark: SparkSession, tables_dir: str, since: dt.datetime = MERGE_SINCE,
                       range_ids: int = MERGE_RANGE_IDS) -> DataFrame:
     """What merging the newest records did to a current-orders table stored by order-id range.

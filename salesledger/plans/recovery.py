@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from salesledger.functions.dates import with_order_day
 from salesledger.operators.facts import fact_sales_by_rep
 from salesledger.operators.quality import gate, passing_groups, row_passes
-from salesledger.operators.reconcile import day_outcomes, last_loads
+from salesledger.operators.reconcile import day_outcomes, last_loads, rejected_rows
 from salesledger.plans import change_feed, inputs, streams
 from salesledger.schemas import FACT_COLUMNS, ORDER_COLUMNS
 from salesledger.sinks.day_warehouse import DayWarehouse
 from salesledger.sinks.store import LOAD_ID, Store
+from salesledger.sinks.tables import replace_partitions
 from salesledger.sinks.versioned import VersionedTable
 from salesledger.streaming.dead_letters import replay_dead_letters as replay
 from salesledger.workspace import cut_lineage, new_run_folder
@@ -54,6 +55,30 @@ def reload_changed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
                        dt.datetime.now(dt.timezone.utc))
 
 
+def salvage_days(staged: DataFrame, warehouse: DayWarehouse, quarantine: str) -> DataFrame:
+    """Load the good rows of the days that the gate rejected and put the bad ones into ``quarantine``.
+
+    ``staged`` has ``order_day``.  The quarantine table keeps the bad rows of each load with their
+    problems.  A rerun replaces its own rows, and days that passed keep theirs.  Returns all
+    distinct rows of the rejected days.
+    """
+    rows = cut_lineage(rejected_rows(staged))
+    replace_partitions(rows.where("problems IS NOT NULL"), quarantine, [LOAD_ID])
+    good = rows.where("problems IS NULL")
+    warehouse.load_days(good)
+    warehouse.clear_days(rows.select("order_day").distinct().join(good, "order_day", "left_anti"))
+    return rows.select("order_day", *ORDER_COLUMNS, "copies", "problems")
+
+
+def salvage_rejected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salvage the staged days that the gate rejected, over a warehouse that holds the others."""
+    root = new_run_folder(spark, "salvage")
+    staged = with_order_day(inputs.staged_orders(spark, tables_dir))
+    warehouse = DayWarehouse(root)
+    warehouse.load_days(last_loads(passing_loads(staged)))
+    return salvage_days(staged, warehouse, f"{root}/staging/quarantine")
+
+
 def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dead letter of the drained stream, and the order it holds if it could be loaded."""
     return replay(spark, streams.run_consumer_from_start(spark, tables_dir, "cdc"))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.operators import checks, facts, kpis, quality
+from salesledger.operators import checks, facts, kpis, quality, scorecard
 from salesledger.operators.ordering import with_positions
+from salesledger.operators.periods import reporting_periods
 from salesledger.operators.snapshot import snapshot_events
 from salesledger.plans import inputs
 from salesledger.schemas import ORDER_COLUMNS
+from salesledger.sinks.kpi_summary import KpiSummary
+from salesledger.workspace import new_run_folder
 
 
 def source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +109,15 @@ def fact_revenue_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_to_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_events(inputs.source_orders(spark, tables_dir))
+
+
+def kpis_over_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The executive KPIs per week, month and trailing 30 days, answered from a daily summary."""
+    summary = KpiSummary(new_run_folder(spark, "kpi-periods"))
+    summary.put_days(inputs.dated_orders(spark, tables_dir))
+    return summary.kpis(reporting_periods(summary.days(spark)))
+
+
+def rep_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and rank in the home region, per month and rostered rep."""
+    return scorecard.rep_scorecard(inputs.dated_orders(spark, tables_dir), inputs.rep_roster(spark, tables_dir))

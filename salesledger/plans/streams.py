@@ -17,6 +17,7 @@ from salesledger.sources.change_stream import committed_positions, read_change_s
 from salesledger.streaming.consumer import ConsumerTables, capture_change_log, run_change_consumer
 from salesledger.streaming.incremental_kpis import IncrementalKpiTables, run_incremental_kpis
 from salesledger.streaming.live_facts import LiveFactTables, run_live_facts
+from salesledger.streaming.live_repeats import LiveRepeatTables, run_live_repeats
 from salesledger.workspace import new_run_folder
 
 CONSUMER_OUTPUT = ["partition", "offset", "order_id", "sales_rep", "region", "product",
@@ -88,3 +89,12 @@ def live_sales_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = LiveFactTables(new_run_folder(spark, "live-facts"))
     run_live_facts(_log_stream(spark, tables_dir), tables)
     return tables.read_facts(spark)
+
+
+def drop_live_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted record: loaded, or dropped as a repeat of one loaded less than a week before."""
+    tables = LiveRepeatTables(new_run_folder(spark, "live-repeats"))
+    run_live_repeats(_log_stream(spark, tables_dir), tables)
+    loaded = tables.loaded(spark).withColumn("repeat_of", F.lit(None).cast("bigint"))
+    return loaded.select("partition", "offset", "order_id", F.lit(True).alias("loaded"), "repeat_of").unionByName(
+        tables.repeats(spark).select("partition", "offset", "order_id", F.lit(False).alias("loaded"), "repeat_of"))

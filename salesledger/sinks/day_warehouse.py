@@ -42,6 +42,15 @@ class DayWarehouse:
         for row in bare.collect():
             replace_partition(facts.where("false").drop("order_date"), self.facts, "order_date", str(row.order_day))
 
+    def clear_days(self, days: DataFrame) -> None:
+        """Leave the days in ``order_day`` without facts and KPIs, if they have any."""
+        spark = days.sparkSession
+        for read, path, column, schema in ((self.read_facts, self.facts, "order_date", schemas.FACT_TABLE_SCHEMA),
+                                           (self.read_kpis, self.kpis, "report_date", schemas.KPI_TABLE_SCHEMA)):
+            known = read(spark).select(F.col(column).alias("order_day")).distinct()
+            for row in known.join(days, "order_day", "left_semi").collect():
+                replace_partition(spark.createDataFrame([], schema).drop(column), path, column, str(row.order_day))
+
     def read_facts(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, self.facts, schemas.FACT_TABLE_SCHEMA)
 

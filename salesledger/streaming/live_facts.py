@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from salesledger import schemas
 from salesledger.functions.events import decode_change_log
+from salesledger.functions.money import MONEY, cancelling_parts
 from salesledger.operators.facts import FACT_KEYS
 from salesledger.operators.quality import row_passes
 from salesledger.operators.upsert import change_records, newest_per_order
@@ -27,9 +28,6 @@ from salesledger.sinks import hadoop_fs
 from salesledger.sinks.order_ranges import FIELDS, OrderRanges
 from salesledger.sinks.tables import replace_partitions, table_exists
 
-MONEY = T.DecimalType(38, 12)
-#: Amounts from here on don't fit ``MONEY`` with room for a sum and are summed as doubles.
-HUGE = 1e14
 TOTALS = T.StructType([
     T.StructField("sales_rep", T.StringType()),
     T.StructField("region", T.StringType()),
@@ -81,9 +79,7 @@ def fact_changes(compared: DataFrame) -> DataFrame:
     rows = compared.where("changed").select(F.explode(F.array(
         F.struct(F.lit(-1).alias("sign"), F.col("was").alias("row")),
         F.struct(F.lit(1).alias("sign"), now.alias("row")))).alias("side")).select("side.sign", "side.row.*")
-    amount = F.col("amount") * F.col("sign")
-    exact = F.when(F.col("amount") < HUGE, amount).otherwise(0.0).cast(MONEY)
-    huge = F.when(F.col("amount") >= HUGE, amount).otherwise(0.0)
+    exact, huge = cancelling_parts(F.col("amount") * F.col("sign"))
     return (rows.where(row_passes(F.col("amount"))).dropna(subset=FACT_KEYS).groupBy(*FACT_KEYS)
             .agg(F.sum(exact).cast(MONEY).alias("exact"), F.sum(huge).alias("huge"),
                  F.sum("sign").alias("order_count")))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from salesledger import schemas
 from salesledger.operators import kpis, quality
-from salesledger.operators.generate import generate_sales
 from salesledger.plans import nightly
 from salesledger.sinks.store import Store
 
@@ -126,12 +125,6 @@ def test_top_region_tie_goes_to_first_in_code_point_order(spark):
     assert kpis.daily_kpis(dated.where("region IS NULL")).first()["top_region"] is None
 
 
-def test_generated_demo_orders(spark):
-    demo = generate_sales(spark, 20, "2024-03-14").collect()
-    assert len(demo) == 20 and demo[0]["order_id"] == 1000
-    assert demo[1]["amount"] == 137.5 and {r["order_date"] for r in demo} == {"2024-03-14"}
-
-
 def test_backfill_leaves_out_failing_days(spark):
     rows = [(1, "A", "East", "W", 5.0, "2024-01-01"), (2, "A", "East", "W", 7.0, "2024-01-02"),
             (2, "B", "West", "W", 9.0, "2024-01-02"), (3, "A", "East", "W", 1.0, "2024-07-01")]

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from salesledger.plans import change_feed, nightly, source_reports
+from salesledger.plans import change_feed, nightly, recovery, source_reports
 from salesledger.plans.sql import names, statement
 from tests.conftest import assert_same_rows
 
@@ -38,6 +38,9 @@ QUERIES = {
     "amount_corrections": nightly.amount_corrections,
     "region_alias_report": source_reports.region_alias_report,
     "consumer_lag": change_feed.consumer_lag,
+    "kpis_over_periods": source_reports.kpis_over_periods,
+    "rep_scorecard": source_reports.rep_scorecard,
+    "salvage_rejected_days": recovery.salvage_rejected_days,
 }
 
 
