@@ -154,15 +154,19 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 def _rarest(compared: DataFrame) -> DataFrame:
     """The deviations by which to find partners, as rows with ``token`` and ``left``, the number
     of deviations from there on.  Of the added shingles those that the fewest documents add to
-    the same hub come first."""
-    kept = ["a", "b", "linked", "size", "count", "weight", "first", "component"]
-    added = compared.select("a", "b", F.explode("added").alias("token"))
-    counts = added.groupBy("a", "token").agg(F.count("*").alias("_n"))
-    order = Window.partitionBy("a", "b").orderBy("_n", "token")
-    rare = added.join(counts, ["a", "token"]).withColumn("_place", F.row_number().over(order)).join(
-        compared.select(*kept), ["a", "b"]).where("_place <= first")
+    the same hub come first.
+
+    What only one document adds finds no partner.  Such shingles, most of them all, are first in
+    the order, so places are counted from its end and the shingles are left out.
+    """
+    kept = ["a", "b", "linked", "size", "count", "weight", "component"]
+    added = compared.select("a", "b", (F.size("added") - F.col("first")).alias("_skip"), F.explode("added").alias("token"))
+    common = added.withColumn("_n", F.count("*").over(Window.partitionBy("a", "token"))).where("_n > 1")
+    from_end = F.row_number().over(Window.partitionBy("a", "b").orderBy(F.desc("_n"), F.desc("token")))
+    rare = common.withColumn("_place", from_end).where("_place > _skip").join(
+        compared.select(*kept, F.size("added").alias("_added")), ["a", "b"])
     missing = compared.select(*kept, F.size("added").alias("_added"), F.posexplode("missing").alias("_place", "token"))
-    return rare.select(*kept, "token", (F.col("count") - F.col("_place") + 1).alias("left")).unionByName(
+    return rare.select(*kept, "token", (F.col("count") - F.col("_added") + F.col("_place")).alias("left")).unionByName(
         missing.select(*kept, "token", (F.col("count") - F.col("_added") - F.col("_place")).alias("left")))
 
 
@@ -180,13 +184,16 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     tables = F.array(*[F.xxhash64(F.lit(i * BANDS + j), F.col("_bands")[i], F.col("_bands")[j])
                        for i, j in combinations(range(BANDS), 2)])
     entries = classes.select("doc", F.explode(tables).alias("key"))
-    hubs = entries.groupBy("key").agg(F.min("doc").alias("a"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    pairs = stored(entries.join(hubs, "key").where("doc <> a").select("a", F.col("doc").alias("b")).distinct())
+    hub = F.first("doc").over(Window.partitionBy("key").orderBy("doc"))
+    pairs = stored(entries.select(hub.alias("a"), F.col("doc").alias("b")).where("a <> b").distinct())
     compared = _compared(pairs, docs, width)
     links = compared.where("linked").select("a", "b")
 
     stars = connected_components(links)
-    placed = stored(_with_component(compared.withColumn("doc", F.col("b")), stars))
+    # Only hubs whose documents are not all in one component can have parted similar ones.
+    places = stored(_with_component(compared.select("a", "b", F.col("b").alias("doc")), stars).drop("doc"))
+    parted = places.groupBy("a").agg(F.min("component").alias("_min"), F.max("component").alias("_max")).where("_min <> _max")
+    placed = stored(compared.join(places.join(parted.select("a"), "a", "left_semi"), ["a", "b"]))
     tokens = stored(_rarest(placed).select("a", "b", "linked", "size", "weight", "component", "token", "left"))
     apart = tokens.where(~F.col("linked")).select("a", "token", F.col("b").alias("c"), F.col("size").alias("_size"),
                                                   F.col("weight").alias("_weight"), F.col("component").alias("_other"), F.col("left").alias("_left"))
