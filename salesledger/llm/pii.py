@@ -35,7 +35,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/@:?#]++:[^\s/@?#]++)@")
 NUMBER_AFTER_CUE = re.compile(
     r"(?:\x20?(?i:no\.?|nr\.?|number|id))?[\x20:#=]{1,4}"
-    r"([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}|[0-9](?:[\x20-]?[0-9]){5,17})(?![A-Za-z0-9])")
+    r"([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}|[0-9](?:[\x20-]?[0-9]){5,})(?![A-Za-z0-9])")
 #: Characters of an IBAN by country.
 IBAN_SIZES = {country: size for size, countries in {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
