@@ -173,34 +173,33 @@ def _part_of_block(placed: DataFrame, edge: DataFrame) -> DataFrame:
 
 
 def with_draws(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """Add ``_draws``, ``_source_size`` and ``_target`` to documents by their mixing plan."""
+    """``doc``, each whole row of ``docs``, with its ``draws``, ``source_size`` and ``target`` by the mixing plan."""
     per_source = plan.groupBy("_key").agg(F.max("_blocks").alias("_blocks"))
-    keyed = docs.withColumn("_key", _source_key(F.col("source"))).withColumn(
-        "_order", _order_key(F.col("doc_id"), seed))
+    keyed = docs.select(F.struct("*").alias("doc"), _source_key(F.col("source")).alias("_key"),
+                        _order_key(F.col("doc_id"), seed).alias("_order"))
     placed = keyed.join(per_source, "_key").withColumn(
         "_block", F.pmod("_order", "_blocks").cast("int")).drop("_blocks")
     taken = F.filter("draws", lambda d: (F.col("_order") <= d["upto"])
                      | F.coalesce(F.col("_order") == d["also"], F.lit(False)))
     return placed.join(plan.drop("_blocks"), ["_key", "_block"]).select(
-        *[F.col(c) for c in docs.columns], F.coalesce(taken, F.array()).alias("_draws"),
-        F.col("source_size").alias("_source_size"), F.col("target").alias("_target"))
+        "doc", F.coalesce(taken, F.array()).alias("draws"), "source_size", "target")
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, shards: int = SHARDS,
-                  seed: int = 0) -> DataFrame:
+                  seed: int = 0, shard_column: str | None = None) -> DataFrame:
     """The mixed corpus in the columns of ``docs`` (``doc_id``, ``text``, ``source``, any others).
 
     Whole documents are taken, each at most ``MOST_REPEATS`` times; a repeated document gives
-    repeated rows.  Rows of one shard lie together in shuffled order.  Documents without words
-    are never taken.  Reruns over the same rows give the same mix; repeated rows and null ids
-    are taken or left together.  An empty table gives an empty mix.
+    repeated rows.  The rows come shard after shard, shuffled within each; ``shard_column`` adds
+    a column of that name with the shard's number, for instance to write a folder per shard.
+    Documents without words are never taken.  Reruns over the same rows give the same mix;
+    repeated rows and null ids are taken or left together.  An empty table gives an empty mix.
     """
     sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     drawn = with_draws(docs, mixing_plan(sized, weights, shards, seed), seed)
-    rows = drawn.where(F.size("_draws") > 0).withColumn("_draw", F.explode("_draws"))
-    return (rows.repartition(F.col("_draw.shard"), F.pmod(_order_key(F.col("doc_id"), seed), F.lit(64)))
-            .sortWithinPartitions(F.xxhash64(F.lit(seed), F.col("_draw._pass"), F.col("doc_id")))
-            .select(*[F.col(c) for c in docs.columns]))
+    rows = drawn.select("doc", F.explode("draws").alias("draw"))
+    shuffled = rows.orderBy("draw.shard", F.xxhash64(F.lit(seed), F.col("draw._pass"), F.col("doc.doc_id")))
+    return shuffled.select("doc.*", *[F.col("draw.shard").alias(name) for name in [shard_column] if name])
 
 
 def mixed_source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,5 +207,4 @@ def mixed_source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = cut_lineage(read_table(spark, tables_dir, "documents", "doc_id", "source", "text")
                         .select("doc_id", "source", word_count(F.col("text")).alias("size")))
     return with_draws(sized, mixing_plan(sized)).select(
-        "doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
-        (F.col("size") * F.size("_draws")).alias("taken"))
+        "doc.doc_id", "doc.size", "source_size", "target", (F.col("doc.size") * F.size("draws")).alias("taken"))

@@ -72,9 +72,10 @@ def test_mixture_meets_its_targets(corpus):
     assert len(drawn[0]) == 3005
     taken: dict = {}
     for row in drawn[0]:
-        assert row["_target"] == pytest.approx(expected[row["source"]]) and row["_source_size"] == sizes[row["source"]]
-        assert len(row["_draws"]) <= 3
-        taken[row["source"]] = taken.get(row["source"], 0) + row["size"] * len(row["_draws"])
+        doc = row["doc"]
+        assert row["target"] == pytest.approx(expected[doc["source"]]) and row["source_size"] == sizes[doc["source"]]
+        assert len(row["draws"]) <= 3
+        taken[doc["source"]] = taken.get(doc["source"], 0) + doc["size"] * len(row["draws"])
     for source, words in taken.items():
         assert abs(words - expected[source]) <= max(0.01 * expected[source], 25), source
     mixed = mix_documents(corpus)
@@ -82,6 +83,16 @@ def test_mixture_meets_its_targets(corpus):
     assert mixed.agg(F.sum(word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_mixture_carries_any_column_and_names_its_shards(corpus):
+    names = ["target", "draws", "source_size", "doc", "draw", "_key", "_block", "_order"]
+    more = corpus.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    rows = mix_documents(more, shards=4, shard_column="shard").collect()
+    assert len(rows) == mix_documents(corpus).count()
+    assert all(row[name] == (None if row["doc_id"] is None else f"{name} {row['doc_id']}") for row in rows for name in names)
+    shards = [row["shard"] for row in rows]
+    assert shards == sorted(shards) and set(shards) == {0, 1, 2, 3}
+
+
 def test_mixture_of_nothing(corpus):
     assert mix_documents(corpus.limit(0)).count() == 0
     assert mix_documents(corpus.where("source = 'empty'")).count() == 0
