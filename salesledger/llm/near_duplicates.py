@@ -31,6 +31,8 @@ BANDS, ROWS = 10, 2
 #: Least similarity of linked documents, in percent.
 SIMILAR = 80
 SHINGLE_WORDS = 5
+#: Places in the filter of wanted ids: 64 to a row, so at most 2 ** 20 rows of 16 bytes, whatever the input.
+FILTER_PLACES = 1 << 26
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -123,6 +125,21 @@ def _deviations(hub: np.ndarray, other: np.ndarray) -> tuple[bool, int, int, np.
     return linked, count, weight, added, first, missing[:max(0, first - len(added))]
 
 
+def _wanted(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids``; both name it in their first column.
+
+    Few documents have partners.  A filter of bounded size, sent to every task, stops most other
+    texts before the exact join, which would move them all between tasks.
+    """
+    name = ids.columns[0]
+    ids = ids.distinct()
+    place = F.pmod(F.xxhash64(name), F.lit(FILTER_PLACES))
+    row, bit = F.floor(place / 64).alias("_row"), F.pmod(place, F.lit(64)).cast("int").alias("_bit")
+    known = ids.select(row, bit).groupBy("_row").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    likely = texts.select("*", row, bit).join(F.broadcast(known), "_row").where(F.getbit("_bits", "_bit") == 1)
+    return likely.select(*texts.columns).join(ids, name)
+
+
 def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """``pairs`` (a, b) with ``linked``, b's ``size`` and its deviations from a.
 
@@ -144,9 +161,9 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns],
                                                  ["a", "b", "linked", "size", "count", "weight", "added", "first", "missing"])
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("_text"))
-    hubs = texts.select(F.col("doc_id").alias("a"), F.col("_text").alias("_text_a")).join(pairs, "a", "left_semi")
-    both = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("_text").alias("_text_b")), "b").join(hubs, "a")
+    texts = lambda side: _wanted(docs.select(F.col("doc_id").alias(side), F.col("text").cast("binary").alias(f"_text_{side}")),
+                                 pairs.select(side))
+    both = pairs.join(texts("b"), "b").join(texts("a"), "a")
     return stored(both.select("a", "b", "_text_a", "_text_b").mapInArrow(
         compare, "a bigint, b bigint, linked boolean, size bigint, count bigint, weight bigint, added array<bigint>, first bigint, missing array<bigint>"))
 
