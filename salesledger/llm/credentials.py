@@ -1,8 +1,8 @@
 """Secrets in texts, found by reading them as source code and configuration.
 
-The scan lexes every ``name = literal`` and ``name: literal`` pair, quoted or as the unquoted
-value of a configuration line (.env, INI, properties, YAML), remembers the constants a text defines, follows names that are assigned from other names, and scores each literal by
-how sensitive its target name is.  Three fixed rules run on the same lexed text: a value
+The scan lexes every ``name = literal`` and ``name: literal`` pair, quoted or as an unquoted
+value (.env, INI, properties, YAML, options and URL parameters), follows names that are assigned
+from other names, whichever comes first, and scores each literal by how sensitive its target name is.  Three fixed rules run on the same lexed text: a value
 after a secret's name (``assign``), access key ids (``access``) and long hexadecimal runs
 (``hex``).  ``literal`` marks what only the scored pairs find.  Spans are in code points, end
 exclusive.
@@ -11,7 +11,9 @@ exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +31,15 @@ ASSIGN_NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_ke
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 
-SIGN = re.compile(rb"[=:]")
-NAME_BEFORE = re.compile(rb"""([A-Za-z_][A-Za-z0-9_.-]{0,63})["'\]]{0,2}[\x20\t]{0,8}$""")
+#: A whole name and the sign after it.
+PAIR = re.compile(rb"""(?<![A-Za-z0-9_.-])([A-Za-z0-9_.-]++)["'\]]{0,2}+[\x20\t]*+[=:]""")
+#: A quoted string with its escapes, or another name that ends the statement.
 VALUE_AFTER = re.compile(
-    rb"""[=>]?[\x20\t]{0,8}(?:"([^"\n]++)"|'([^'\n]++)'|([A-Za-z_][A-Za-z0-9_.]{0,63})(?=[\x20\t]{0,8}(?:[;,)\n]|$)))""")
+    rb"""[=>]?[\x20\t]*+(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|([A-Za-z_][A-Za-z0-9_.]*+)(?=[\x20\t]*+(?:[;,)\n]|$)))""")
 #: An unquoted value that fills its line up to a comment.
 BARE_VALUE = re.compile(rb"""[\x20\t]*+(?!(?<=\s)#)(\S++)(?=[\x20\t\r]*+(?:\n|$|[#;]|//))""")
+#: One of several unquoted values in a line: an option or a URL's parameter, or an entry between braces.
+INNER_VALUE = re.compile(rb"""(?:(?<==)|\x20++)([^\s&,;(){}\[\]"'=]++)(?=[\s&]|$|\x20*+[,}])""")
 #: A name that ends like a statement, a call or a subscript: code, not a configuration value.
 EXPRESSION = re.compile(rb"""[A-Za-z_.]++(?:[;,)]+|[(\[](?:["'A-Za-z_].*)?[)\]][;,]?)""")
 NAME_WORDS = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
@@ -43,8 +48,11 @@ NAME_WORDS = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 NAME_SCORES = {b"password": 3, b"passwd": 3, b"passphrase": 3, b"pwd": 3, b"pass": 2, b"secret": 3,
                b"token": 3, b"credential": 3, b"credentials": 3, b"private": 1, b"auth": 2,
                b"access": 1, b"api": 1, b"key": 1, b"signing": 1, b"encryption": 1}
-#: Literals that stand for a value given elsewhere.
-PLACEHOLDER = re.compile(rb"(?i)^(?:<.*>|\$\{?.*|%.*%|\{.*\}|x+|\*+|changeme|example.*|your.*|none|null|true|false)$")
+#: Literals that, as a whole, stand for a value given elsewhere.
+PLACEHOLDER = re.compile(
+    rb"<.*>|\$?\{.*\}|\$\(.*\)|\$(?:[A-Z0-9_]+|[a-z_]+)|%.*%|(?i:x+|\*+|changeme|(?:example|your)[a-z_.-]*|none|null|true|false)")
+#: A passphrase: four or more plain words.
+PASSPHRASE = re.compile(rb"[a-z]+(?: [a-z]+){3,}")
 LEAST_SCORE = 4
 
 
@@ -54,33 +62,68 @@ def name_score(name: bytes) -> int:
 
 def literal_score(value: bytes) -> int:
     """0 for what cannot be a secret, else 1 to 3 by length and mix of characters."""
-    if len(value) < 6 or b" " in value or PLACEHOLDER.match(value):
+    if len(value) < 6 or PLACEHOLDER.fullmatch(value):
         return 0
-    mixed = any(48 <= c < 58 for c in value) and any(c >= 65 for c in value)
-    return 1 + mixed + (len(value) >= 16)
+    if b" " in value:
+        return int(PASSPHRASE.fullmatch(value) is not None)
+    return 1 + _mixed(value) + (len(value) >= 16)
+
+
+def _mixed(value: bytes) -> bool:
+    return any(48 <= c < 58 for c in value) and any(c >= 65 for c in value)
 
 
 def name_literal_pairs(text: bytes) -> Iterator[tuple[bytes, int, int]]:
-    """(name, start, end) of the literal each name gets, constants followed through names."""
+    """(name, start, end) of the literal each name gets, in one pass over the text.
+
+    A name assigned from another name gets that one's latest literal, or its first one where the
+    text defines it later.  In ``name: type = value`` and ``key: NAME=value`` both names count.
+    """
     constants: dict[bytes, tuple[int, int]] = {}
-    line_end = 0
-    for sign in SIGN.finditer(text):
-        at = sign.start()
-        first = at >= line_end
+    waiting: dict[bytes, list[tuple[bytes, bytes, tuple[int, int] | None]]] = {}
+    replaced: set[tuple[int, int] | None] = set()
+    line_end = last_end = 0
+    outer = b""
+
+    def settle(name: bytes, target: bytes, span: tuple[int, int]) -> Iterator[tuple[bytes, int, int]]:
+        """Give ``name`` a literal, and all names that wait for it."""
+        given = [(name, target, None)]
+        while given:
+            name, target, own = given.pop()
+            replaced.add(own)
+            constants[name] = span
+            yield target, *span
+            given += waiting.pop(name, [])
+
+    for pair in PAIR.finditer(text):
+        name, at = pair[1].lstrip(b"0123456789.-"), pair.end()
+        first = at > line_end
         if first:
             line_end = text.find(b"\n", at) % (len(text) + 1)
-        before = NAME_BEFORE.search(text, max(0, at - 80), at)
-        if not before:
-            continue
-        name, value = before[1], VALUE_AFTER.match(text, at + 1)
-        span = value and (constants.get(value[3]) if value[3] else value.span(1 if value[1] else 2))
-        if span:
-            constants[name] = span
-        elif first and (bare := BARE_VALUE.match(text, at + 1)) and not EXPRESSION.fullmatch(bare[1]):
-            span = constants.get(bare[1]) or bare.span(1)
-            constants.setdefault(name, span)
-        if span:
-            yield name, *span
+        target = outer + b" " + name if outer and not text[last_end:pair.start()].strip(b" \t") else name
+        outer, last_end = (name if text[at - 1:at] == b":" else b""), at
+
+        value, span, source = VALUE_AFTER.match(text, at), None, None
+        if value and value[3]:
+            source = value[3]
+        elif value:
+            span = value.span(1 if value[1] else 2)
+        if not span and source not in constants:
+            if first and (bare := BARE_VALUE.match(text, at)) and not EXPRESSION.fullmatch(bare[1]):
+                source, span = bare[1], bare.span(1)
+            elif (inner := INNER_VALUE.match(text, at)) and _mixed(inner[1]):
+                source, span = inner[1], inner.span(1)
+        span = constants.get(source, span)
+        if span and (source is None or source in constants):
+            yield from settle(name, target, span)
+        elif source:
+            waiting.setdefault(source, []).append((name, target, span))
+    # What no name explains is an unquoted literal; the names that wait for its name come after it.
+    names = {entry[0] for entries in waiting.values() for entry in entries}
+    rest = [(source in names, *entry) for source, entries in waiting.items() for entry in entries]
+    for _, name, target, span in sorted(rest, key=lambda entry: entry[0]):
+        if span and span not in replaced:
+            yield from settle(name, target, span)
 
 
 def _assigned(text: bytes) -> Iterator[tuple[str, int, int]]:
@@ -108,21 +151,23 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
     if b"AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
+    spans.sort(key=lambda s: s[1])
+    starts, ends = [s[1] for s in spans], list(accumulate((s[2] for s in spans), max))
     seen = set()
     for name, start, end in name_literal_pairs(text):
         if (start, end) not in seen and (score := name_score(name)):
-            value = literal_score(text[start:end])
-            if value and score + value >= LEAST_SCORE and not any(
-                    a <= start and end <= b for _, a, b in spans):
+            value, before = literal_score(text[start:end]), bisect_right(starts, start)
+            if value and score + value >= LEAST_SCORE and not (before and ends[before - 1] >= end):
                 seen.add((start, end))
     spans += [("literal", *span) for span in seen]
-    if not spans:
-        return spans
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     if text.isascii():
         return spans
-    point = lambda at: len(text[:at].decode("utf-8", "ignore"))
-    return [(kind, point(start), point(end)) for kind, start, end in spans]
+    points, last = {0: 0}, 0
+    for at in sorted({at for span in spans for at in span[1:]}):
+        points[at] = points[last] + len(text[last:at].decode("utf-8", "ignore"))
+        last = at
+    return [(kind, points[start], points[end]) for kind, start, end in spans]
 
 
 def secrets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
