@@ -25,8 +25,9 @@ SYMBOLS = b"#*$%&|<>"
 CONTINUING = bytes(range(0x80, 0xC0))
 #: Words in a window when looking for text that a document repeats.
 WINDOW = 8
-#: Rows of the sample that orders the rules.  It affects speed only.
-SAMPLE_ROWS = 1000
+#: Slices of text, and their size, in the sample that orders the rules.  It affects speed only.
+SAMPLE_SLICES = 32
+SAMPLE_BYTES = 64 << 10
 
 Texts = list[bytes]
 
@@ -134,7 +135,11 @@ def _texts(batch: pa.RecordBatch, column: str) -> Texts:
 
 
 def rules_by_worth(docs: DataFrame, rules: Sequence[Rule] = RULES) -> list[Rule]:
-    """The rules ordered by rejections per second on a sample of ``docs``."""
+    """The rules ordered by rejections per second on a sample of ``docs``.
+
+    The texts are measured where they are read: Spark runs the first partition, and further
+    ones only if it gives too few slices, and the driver gets a few numbers of each slice.
+    """
     def start() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts, rows = _texts(batch, "text"), []
@@ -145,11 +150,12 @@ def rules_by_worth(docs: DataFrame, rules: Sequence[Rule] = RULES) -> list[Rule]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["rule", "rejected", "seconds"])
         return work
 
-    sample = docs.select("text").limit(SAMPLE_ROWS)
-    seen = map_text(sample, "text", "rule bigint, rejected double, seconds double", start)
-    worth = {r["rule"]: r["worth"] for r in seen.groupBy("rule").agg(
-        (F.sum("rejected") / F.sum("seconds")).alias("worth")).collect()}  # one row per rule
-    return sorted(rules, key=lambda rule: -worth.get(rules.index(rule), 0.0))
+    seen = map_text(docs.select("text"), "text", "rule bigint, rejected double, seconds double", start, SAMPLE_BYTES)
+    rejected, seconds = np.zeros(len(rules)), np.full(len(rules), 1e-9)
+    for row in seen.take(SAMPLE_SLICES * len(rules)):
+        rejected[row["rule"]] += row["rejected"]
+        seconds[row["rule"]] += row["seconds"]
+    return [rules[place] for place in np.argsort(-rejected / seconds, kind="stable")]
 
 
 def quality_measures(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
