@@ -4,7 +4,9 @@ A bounded sample of the vectors gives the pivots; each vector belongs to the cel
 nearest pivot, and a summary holds each cell's count and radius.  The same sample gives every
 query a score that its k-th best partner reaches at least.  A cell whose best possible score
 for a group of queries stays below that is skipped; to all other cells the group is copied.
-Cells are cut into blocks of even size, so a very common vector does not fill one task.
+Large cells are cut into blocks of even size, so a very common vector does not fill one task.
+The number of cells and the size of blocks grow with the square root of the table, so a query
+is copied to more blocks only as that root grows.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from pyspark.sql import functions as F
 from salesledger.llm.documents import read_table
 from salesledger.workspace import cut_lineage
 
-PIVOTS = 64
+#: Cells at least and at most; the driver gets a summary row of each.
+PIVOTS = (64, 1024)
 #: Vectors sampled for pivots and score bounds; the driver gets no more than these.
 SAMPLE_ROWS = 4096
-#: Vectors in a block; blocks of data and of queries are multiplied with each other.
-BLOCK = 256
+#: Vectors in a block at least and at most; blocks of data and of queries are multiplied with each other.
+BLOCK = (256, 4096)
 
 
 def fixed_point(vector: Column, scale: int) -> Column:
@@ -59,6 +62,10 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) @ b.astype(np.int64).T
 
 
+def _by_root(count: int, bounds: tuple[int, int], share: float = 1.0) -> int:
+    return int(np.clip(share * np.sqrt(count), *bounds))
+
+
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best partners.
 
@@ -67,14 +74,16 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     the smaller id, and with fewer than ``k`` partners all are returned.
     """
     rows = cut_lineage(vectors.where("vector is not null").select("vec_id", "vector", is_query.alias("_query")))
-    size = max(1, rows.agg(F.max(F.size("vector"))).first()[0] or 0)
+    count, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    size, block = max(1, longest or 0), _by_root(count, BLOCK)
     filled = F.concat("vector", F.array_repeat(F.lit(0).cast("bigint"), F.lit(size) - F.size("vector")))
     rows = rows.withColumn("vector", filled)
-    sample = rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
+    share = min(1.0, SAMPLE_ROWS / max(1, count))
+    sample = rows.select("vec_id", "vector").sample(share, seed=0).limit(SAMPLE_ROWS).toArrow()
     sample_ids = sample["vec_id"].to_numpy()
     known = _matrix(sample["vector"].combine_chunks(), size)
     pivots = np.unique(known, axis=0)
-    pivots = pivots[np.linspace(0, len(pivots) - 1, min(PIVOTS, len(pivots))).astype(int)]
+    pivots = pivots[np.linspace(0, len(pivots) - 1, min(_by_root(count, PIVOTS, 0.25), len(pivots))).astype(int)]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,10 +95,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
                                              [*batch.schema.names, "_cell", "_away"])
 
     cells = cut_lineage(rows.mapInArrow(assign, "vec_id bigint, vector array<bigint>, _query boolean, _cell int, _away double"))
-    summary = cells.groupBy("_cell").agg(F.count("*"), F.max("_away")).collect()  # PIVOTS rows at most
-    blocks, radius = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
-    for cell, count, away in summary:
-        blocks[cell], radius[cell] = -(-count // BLOCK), away * (1 + 1e-9) + 1e-6
+    summary = cells.groupBy("_cell").agg(F.count("*"), F.count_if("_query"), F.max("_away")).collect()  # a row per pivot
+    blocks, query_blocks, radius = np.zeros(len(pivots), np.int64), np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+    for cell, members, asking, away in summary:
+        blocks[cell], query_blocks[cell] = -(-members // block), -(-asking // block)
+        radius[cell] = away * (1 + 1e-9) + 1e-6
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each group of queries with the cells it needs and a score each query reaches."""
@@ -110,10 +120,13 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
                               pa.list_(pa.struct([("cell", pa.int32()), ("blocks", pa.int32())])))],
                     ["_ids", "_vectors", "_least", "_needed"])
 
-    counts = F.element_at(F.array(*[F.lit(int(b)) for b in blocks] or [F.lit(1)]), F.col("_cell") + 1)
-    placed = cells.withColumn("_part", F.pmod(F.xxhash64("vec_id"), counts).cast("int"))
-    packed = F.collect_list(F.struct("vec_id", "vector")).alias("_rows")
-    queries = (placed.where("_query").groupBy("_cell", "_part").agg(packed).select("_rows")
+    def placed(rows: DataFrame, blocks: np.ndarray) -> DataFrame:
+        """The rows packed by block; a cell's rows are dealt evenly to its blocks."""
+        counts = F.element_at(F.array(*[F.lit(int(b)) for b in blocks] or [F.lit(1)]), F.col("_cell") + 1)
+        part = F.pmod(F.xxhash64("vec_id", "vector"), counts).cast("int").alias("_part")
+        return rows.groupBy("_cell", part).agg(F.collect_list(F.struct("vec_id", "vector")).alias("_rows"))
+
+    queries = (placed(cells.where("_query"), query_blocks).select("_rows")
                .mapInArrow(bounded, "_ids binary, _vectors binary, _least binary, _needed array<struct<cell:int,blocks:int>>")
                .withColumn("_need", F.explode("_needed"))
                .select("_ids", "_vectors", "_least", F.col("_need.cell").alias("_cell"),
@@ -143,7 +156,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
                                                  ["query_id", "vec_id", "score"])
 
-    data = placed.groupBy("_cell", "_part").agg(packed).mapInArrow(pack, "_cell int, _part int, _other_ids binary, _others binary")
+    data = placed(cells, blocks).mapInArrow(pack, "_cell int, _part int, _other_ids binary, _others binary")
     near = queries.join(data, ["_cell", "_part"]).drop("_cell", "_part").mapInArrow(
         solve, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
