@@ -53,8 +53,3 @@ def stamp_load(df: DataFrame, loaded_at: dt.datetime, load_id: str) -> DataFrame
 def nightly_load_id(run_date: str | dt.date, attempt: int = 1) -> str:
     """``nightly-<run date>-<attempt>``: a rerun of one night reuses the same id."""
     return f"nightly-{as_date(run_date).isoformat()}-{attempt}"
-
-
-def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows with a null grouping key would form their own group in Spark; drop them."""
-    return df.dropna(subset=keys)

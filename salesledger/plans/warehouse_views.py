@@ -63,10 +63,15 @@ def named_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue, orders and active reps by month, region and product, with every subtotal."""
+    """Revenue, orders and active reps by month, region and product, with every subtotal.
+
+    Orders are summed per rep first, so only those sums are copied for the subtotals.
+    """
     orders = inputs.dated_orders(spark, tables_dir).withColumn("month", F.trunc("order_day", "month"))
+    per_rep = orders.groupBy(*CUBE, "sales_rep").agg(
+        F.sum(amount_or_null(F.col("amount"))).alias("_revenue"), F.count(F.lit(1)).alias("_orders"))
     names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
-    return orders.cube(*CUBE).agg(
-        names.alias("grouped_by"), F.coalesce(F.sum(amount_or_null(F.col("amount"))), F.lit(0.0)).alias("revenue"),
-        F.count(F.lit(1)).alias("orders"), F.count_distinct("sales_rep").alias("active_reps"),
+    return per_rep.cube(*CUBE).agg(
+        names.alias("grouped_by"), F.coalesce(F.sum("_revenue"), F.lit(0.0)).alias("revenue"),
+        F.sum("_orders").alias("orders"), F.count_distinct("sales_rep").alias("active_reps"),
     ).select("grouped_by", *CUBE, "revenue", "orders", "active_reps")

@@ -34,6 +34,8 @@ def tables(spark, tmp_path):
 def test_listings(spark, tables):
     facts = warehouse_views.facts_newest_first(spark, tables).orderBy("position").collect()
     assert [r["position"] for r in facts] == [1, 2, 3] and {r["_load_id"] for r in facts} == {"a", "b"}
+    quick = warehouse_views.newest_facts(nightly.warehouse_facts_from_staging(spark, tables), 2).orderBy("position").collect()
+    assert [r.asDict() for r in quick] == [r.asDict() for r in facts[:2]]
     kpis = warehouse_views.kpis_newest_first(spark, tables).orderBy("position").collect()
     assert [(r["position"], r["total_revenue"]) for r in kpis] == [(1, 5.0), (2, 15.0)]
 
