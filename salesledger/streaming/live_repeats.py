@@ -65,13 +65,15 @@ def with_time(records: DataFrame, clocks: DataFrame) -> DataFrame:
 
     ``clocks`` has the ``time`` that partitions had reached before.  The latest time is first found
     for stretches of the log, then inside each, so one busy partition isn't one task's work.
+    Joins of records are merges here: messages compress so well that Spark takes a batch for small
+    and would send all of it through the driver.
     """
     cut = records.withColumn("_stretch", F.floor(F.col("offset") / STRETCH))
     before = Window.partitionBy("partition").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = cut.groupBy("partition", "_stretch").agg(F.max("timestamp").alias("_latest")).withColumn(
         "_latest", F.max("_latest").over(before)).join(clocks.withColumnRenamed("time", "_clock"), "partition", "left")
     inside = Window.partitionBy("partition", "_stretch").orderBy("offset")
-    return cut.join(stretches, ["partition", "_stretch"]).withColumn(
+    return cut.hint("merge").join(stretches, ["partition", "_stretch"]).withColumn(
         "time", F.greatest("_clock", "_latest", F.max("timestamp").over(inside))).drop("_stretch", "_latest", "_clock")
 
 
@@ -88,7 +90,7 @@ def judge_repeats(records: DataFrame, known: DataFrame) -> DataFrame:
     free = F.col("_since").isNull() | (F.col("time") >= F.col("_since") + F.lit(WINDOW))
     how = "left"
     while True:
-        found = cut_lineage(sent.join(last, ORDER, how).where(free).groupBy(*ORDER).agg(
+        found = cut_lineage(sent.hint("merge").join(last, ORDER, how).where(free).groupBy(*ORDER).agg(
             F.min(F.struct("offset", "time")).alias("_next")).select(*ORDER, "_next.*"))
         if found.isEmpty():
             break
@@ -99,7 +101,7 @@ def judge_repeats(records: DataFrame, known: DataFrame) -> DataFrame:
     spans = loads.select(*ORDER, F.col("offset").alias("_from"), upto.alias("_upto"))
     covers = [records[c] == spans[c] for c in ORDER] + [
         records["offset"] >= spans["_from"], spans["_upto"].isNull() | (records["offset"] < spans["_upto"])]
-    return records.join(spans, covers, "left").select(
+    return records.hint("merge").join(spans, covers, "left").select(
         *[records[c] for c in records.columns], F.when(F.col("_from") < records["offset"], F.col("_from")).alias("repeat_of"))
 
 

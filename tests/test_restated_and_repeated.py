@@ -17,7 +17,7 @@ from salesledger.operators.upsert import change_records
 from salesledger.plans import change_feed, recovery, streams
 from salesledger.sinks.day_warehouse import DayWarehouse
 from salesledger.sinks.kpi_summary import KpiSummary
-from salesledger.streaming.live_repeats import LiveRepeatTables, write_repeats_batch
+from salesledger.streaming.live_repeats import LiveRepeatTables, judge_repeats, with_time, write_repeats_batch
 from tests.conftest import assert_same_rows
 from tests.made_up_log import START, change_log, made_up_changes, replay
 
@@ -99,6 +99,20 @@ def test_live_repeats_however_they_are_batched(spark, tmp_path, ends):
     assert_same_rows(_found(spark, tables), expected)
 
 
+def test_live_repeats_send_no_records_through_the_driver(spark, capsys):
+    # Few and small as they are here, Spark would broadcast them if it could choose.
+    records = spark.createDataFrame([(0, 1, 7, START), (0, 2, 7, START)], "partition int, offset bigint, order_id bigint, timestamp timestamp")
+    clocks = spark.createDataFrame([], "partition int, time timestamp")
+    timed = with_time(records, clocks)
+    judged = judge_repeats(timed, spark.createDataFrame([], "partition int, order_id bigint, offset bigint, time timestamp"))
+    assert {r.offset: r.repeat_of for r in judged.collect()} == {1: None, 2: 1}
+    capsys.readouterr()
+    judged.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BuildLeft" not in plan
+    assert plan.count("BroadcastHashJoin") <= 1     # of the partitions' clocks
+
+
 def test_live_repeats_judge_every_accepted_record(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     rows = streams.drop_live_repeats(spark, tables).collect()
