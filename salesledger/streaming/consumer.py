@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger import schemas
-from salesledger.functions.events import accepted_rows, decode_change_log
+from salesledger.functions.events import FAILED_DISPOSITIONS, ROW_FIELDS, accepted_rows, decode_change_log
 from salesledger.operators.cdc import failed_events, fact_rows, kpi_rows
 from salesledger.sinks.tables import replace_partitions
 from salesledger.sources.change_stream import from_positions
@@ -90,6 +90,16 @@ def _progress_rows(batch: DataFrame, group_id: str, topic: str | None,
                     "partition", "committed_offset", committed_at.alias("committed_at")))
 
 
+def _judged_once(decoded: DataFrame) -> DataFrame:
+    """Cache what the batch's tables need: the order fields, and raw bytes of failed records alone.
+
+    Messages are many times larger than the orders they hold, and every table reads the cache.
+    """
+    failed = F.col("disposition").isin(*FAILED_DISPOSITIONS)
+    return decoded.select("topic", "partition", "offset", "timestamp", "disposition", *ROW_FIELDS,
+                          F.when(failed, F.col("value")).alias("value")).persist()
+
+
 def load_rows(accepted: DataFrame, tables: ConsumerTables, load_id: str, stamp: F.Column) -> None:
     """Stage accepted rows and load each one alone, as the load ``load_id``; a repeat replaces it."""
     replace_partitions(_stage_rows(accepted, stamp, load_id), tables.staging, [LOAD_KEY])
@@ -104,7 +114,7 @@ def write_consumer_batch(batch: DataFrame, batch_id: int, tables: ConsumerTables
     load_id = f"{consumer}-{batch_id:012d}"
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
     decoded = decode_change_log(batch.select(*schemas.CHANGE_LOG.fieldNames()), keep=["topic"])
-    decoded = decoded.persist()
+    decoded = _judged_once(decoded)
     try:
         load_rows(accepted_rows(decoded), tables, load_id, stamp)
         for path, rows in ((tables.dead_letter, failed_events(decoded)),

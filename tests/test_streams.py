@@ -7,6 +7,7 @@ restart from its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -18,7 +19,7 @@ from salesledger.operators import cdc, kpis
 from salesledger.plans import inputs, streams
 from salesledger.sources.change_stream import committed_positions, read_change_stream
 from salesledger.sources.tables import read_change_log
-from salesledger.streaming.consumer import ConsumerTables, run_change_consumer
+from salesledger.streaming.consumer import ConsumerTables, run_change_consumer, write_consumer_batch
 from salesledger.streaming.incremental_kpis import IncrementalKpiTables, run_incremental_kpis
 
 ROW = ["partition", "offset", "order_id", "sales_rep", "region", "product", "amount",
@@ -144,3 +145,18 @@ def test_stream_reader_reads_a_single_file(spark, data_dir):
     path = os.path.join(data_dir, "odd", "order_changes.parquet")
     assert read_change_stream(spark, path).isStreaming
     assert decode_change_log(read_change_stream(spark, path)).isStreaming
+
+
+def test_consumer_caches_orders_and_not_their_messages(spark, tmp_path, monkeypatch):
+    # A made-up order in a message with a long schema part, as connectors send it.
+    message = '{"schema": "%s", "payload": {"after": {"order_id": 1, "amount": %s}, "op": "c"}}'
+    rows = [(None, bytearray((message % ("s" * 5000, amount)).encode()), "orders", 0, offset, dt.datetime(2024, 1, 1), 0)
+            for offset, amount in enumerate([5, -5, 7])]
+    cached = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: cached.append(df) or persist(df, *level))
+    tables = ConsumerTables(str(tmp_path))
+    write_consumer_batch(spark.createDataFrame(rows, schemas.CHANGE_LOG), 0, tables, "t", "g")
+    assert [sum(len(str(v)) for v in r) > 5000 for r in cached[0].orderBy("offset").collect()] == [False, True, False]
+    assert [bytes(r.value) for r in tables.read(spark, "staging/dead_letter").collect()] == [bytes(rows[1][1])]
