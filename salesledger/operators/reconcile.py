@@ -17,25 +17,28 @@ def last_loads(staged: DataFrame) -> DataFrame:
     last = (staged.where(F.col("order_day").isNotNull()).groupBy("order_day")
             .agg(F.max(F.struct("_loaded_at", "_load_id")).alias("_last"))
             .select("order_day", F.col("_last._load_id").alias("_load_id")))
-    return staged.join(last, ["order_day", "_load_id"], "left_semi")
+    # One row per calendar day; else the staged rows would be shuffled, a busy day to one task.
+    return staged.join(F.broadcast(last), ["order_day", "_load_id"], "left_semi")
 
 
 def day_differences(source: DataFrame, staged: DataFrame) -> DataFrame:
     """Per order day, the rows of each table and those without a counterpart in the other.
 
     Counterparts agree in all six order columns, nulls and NaN included, and pair one to one: of
-    three equal rows on one side and two on the other, one is left over.  Equal rows are counted in
-    each task before they are shuffled.
+    three equal rows on one side and two on the other, one is left over.  Only days that both tables
+    have are compared row by row; equal rows are counted in each task before they are shuffled.
     """
     sides = source.select("order_day", *ORDER_COLUMNS, F.lit(1).alias("_source")).unionByName(
         staged.select("order_day", *ORDER_COLUMNS, F.lit(0).alias("_source")))
-    equal = sides.where(F.col("order_day").isNotNull()).groupBy("order_day", *ORDER_COLUMNS).agg(
-        F.sum("_source").alias("_s"), F.sum(1 - F.col("_source")).alias("_t"))
-    left_over = F.col("_s") - F.col("_t")
-    return equal.groupBy("order_day").agg(
-        F.sum("_s").alias("source_rows"), F.sum("_t").alias("staged_rows"),
-        F.sum(F.greatest(left_over, F.lit(0))).alias("added_rows"),
-        F.sum(F.greatest(-left_over, F.lit(0))).alias("removed_rows"))
+    counts = [F.sum("_source").alias("source_rows"), F.sum(1 - F.col("_source")).alias("staged_rows")]
+    days = sides.where(F.col("order_day").isNotNull()).groupBy("order_day").agg(*counts)
+    shared = F.broadcast(days.where("source_rows > 0 AND staged_rows > 0").select("order_day"))
+    left_over = F.col("source_rows") - F.col("staged_rows")
+    compared = sides.join(shared, "order_day", "left_semi").groupBy("order_day", *ORDER_COLUMNS).agg(*counts).groupBy("order_day").agg(
+        F.sum(F.greatest(left_over, F.lit(0))).alias("_added"), F.sum(F.greatest(-left_over, F.lit(0))).alias("_removed"))
+    return days.join(compared, "order_day", "left").select(
+        "order_day", "source_rows", "staged_rows", F.coalesce("_added", "source_rows").alias("added_rows"),
+        F.coalesce("_removed", "staged_rows").alias("removed_rows"))
 
 
 def day_outcomes(source: DataFrame, staged: DataFrame) -> DataFrame:

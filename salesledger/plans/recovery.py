@@ -37,7 +37,8 @@ def reload_days(source: DataFrame, staged: DataFrame, store: Store, warehouse: D
     outcomes = cut_lineage(day_outcomes(source, staged))
 
     def orders_of(kind: str) -> DataFrame:
-        return source.join(outcomes.where(kind).select("order_day"), "order_day", "left_semi")
+        # One row per calendar day; else every use would shuffle the source table.
+        return source.join(F.broadcast(outcomes.where(kind).select("order_day")), "order_day", "left_semi")
     load = F.concat(F.lit(f"reload-{loaded_at:%Y%m%dT%H%M%S}-"), F.col("order_day").cast("string"))
     store.write_staging(orders_of("outcome <> 'current'").select(
         *ORDER_COLUMNS, F.lit(loaded_at).cast("timestamp").alias("_loaded_at"), load.alias(LOAD_ID)))

@@ -11,6 +11,7 @@ from collections import Counter
 
 from salesledger import schemas
 from salesledger.functions.dates import with_order_day
+from salesledger.operators.reconcile import day_differences, last_loads
 from salesledger.plans import recovery
 from salesledger.sinks.day_warehouse import DayWarehouse
 from salesledger.sinks.store import Store
@@ -137,3 +138,16 @@ def test_a_replaced_table_keeps_nothing(spark, tmp_path):
     # New rows may come from the table itself.
     table.replace(table.read(spark).where("order_id = 1"))
     assert table.read(spark).count() == 2
+
+
+def test_reloads_do_not_shuffle_the_tables_by_day(spark, capsys):
+    source = _orders(spark, [(1, "Ana", "East", None, 1.0, "2024-01-01"), (2, "Ana", "East", None, 1.0, "2024-01-02")])
+    staged = _staged(spark, [(1, "Ana", "East", None, 2.0, "2024-01-01", AT, "a"), (3, "Ana", "East", None, 2.0, "2024-01-03", AT, "a")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")    # as for large tables
+    try:
+        differences = day_differences(source, last_loads(staged))
+        assert {tuple(r) for r in differences.collect()} == {(_day(1), 1, 1, 1, 1), (_day(2), 1, 0, 1, 0), (_day(3), 0, 1, 0, 1)}
+        last_loads(staged).explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
