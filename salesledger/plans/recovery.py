@@ -92,7 +92,8 @@ def all_orders(staged: DataFrame, current: DataFrame) -> DataFrame:
     order counts in its present state, if its amount is valid and no nightly order has its id.
     """
     nightly = last_loads(passing_loads(with_order_day(staged))).select("order_id", "sales_rep", "region", "amount", "order_day")
-    streamed = current.where(row_passes(F.col("amount"))).join(nightly.select("order_id"), "order_id", "left_anti")
+    # A merge, as the ids of all nightly orders don't fit in every task's memory.
+    streamed = current.where(row_passes(F.col("amount"))).hint("merge").join(nightly.select("order_id"), "order_id", "left_anti")
     return nightly.unionByName(streamed.select("order_id", "sales_rep", "region", "amount", F.col("order_date").alias("order_day")))
 
 

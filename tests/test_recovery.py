@@ -9,10 +9,13 @@ import json
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from salesledger import schemas
 from salesledger.functions.dates import with_order_day
+from salesledger.functions.events import decode_change_log
 from salesledger.operators.reconcile import day_differences, last_loads
-from salesledger.plans import recovery
+from salesledger.plans import change_feed, recovery
 from salesledger.sinks.day_warehouse import DayWarehouse
 from salesledger.sinks.store import Store
 from salesledger.sinks.versioned import VersionedTable
@@ -151,3 +154,18 @@ def test_reloads_do_not_shuffle_the_tables_by_day(spark, capsys):
         assert "SortMergeJoin" not in capsys.readouterr().out
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_large_buckets_of_current_orders_are_written_by_several_tasks(spark, tmp_path):
+    # Made-up creates of orders that all fall into one bucket.
+    event = F.format_string('{"op": "c", "after": {"order_id": %d, "amount": 1, "product": "%s"}}', "id", F.sha2(F.col("id").cast("string"), 512))
+    log = spark.range(0, 20000, 1, 4).select(
+        F.lit(None).cast("binary").alias("key"), event.cast("binary").alias("value"), F.lit("orders").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.lit(AT).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        change_feed.merge_into_current_orders(spark, decode_change_log(log), str(tmp_path / "orders"), buckets=1)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert change_feed.read_current_orders(spark, str(tmp_path / "orders")).count() == 20000
+    assert len(glob.glob(f"{tmp_path}/orders/_bucket=0/*.parquet")) > 1
