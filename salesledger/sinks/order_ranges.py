order_range_merge: shuffle the orders of a merge once

Symptom: Merging changes into the order-range table moved about six times as much data between tasks as it read.
Evidence: Over 1.2 million log records (0.06 GB) 362 MB were shuffled: orders were dealt out by id to join stored and new rows, again by range to find the changed ranges, and a third time to write them.
Fix: Stored and new orders are dealt out by range once and paired there; the changed ranges are then written from where they lie.
Effect: at 1 GB of input CPU 1432 -> 1578 s, shuffle 3.79 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 64 -> 70 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 7497 -> 7505 s, shuffle 23.36 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.83 GB, longest task 109 -> 112 s, peak JVM execution memory of a task 269 -> 268 MB; with hot keys, at 1 GB of input CPU 1679 -> 1589 s, shuffle 3.79 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 74 -> 70 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from salesledger.operators.upsert import (
     CURRENT_COLUMNS, STATE_COLUMNS, STATE_SCHEMA, current_orders, newest_per_order,
 )
-from salesledger.sinks.tables import replace_partitions, table_exists
+from salesledger.sinks.tables import table_exists, write_partitions
 from salesledger.workspace import cut_lineage
 
 RANGE = "range_start"
@@ -60,8 +60,11 @@ class OrderRanges:
         touched = [row[0] for row in incoming.select(RANGE).distinct().collect()]
         stored = self.read(newest.sparkSession).where(F.col(RANGE).isin(touched))
         state = F.struct(*[c for c in STATE_COLUMNS if c != "order_id"])
-        both = stored.select("order_id", RANGE, state.alias("_old")).join(
-            incoming.select("order_id", RANGE, state.alias("_new")), ["order_id", RANGE], "full_outer")
+        sides = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
+        # The one shuffle of a merge: a range's orders meet in one task, which pairs and judges them.
+        # There are at most as many as the range has ids, for each side.
+        both = sides.repartition(RANGE).groupBy(RANGE, "order_id").agg(
+            F.max(F.when(F.col("_stored"), state)).alias("_old"), F.max(F.when(~F.col("_stored"), state)).alias("_new"))
         position = [F.struct(F.col(f"{side}._offset"), F.col(f"{side}._partition")) for side in ("_old", "_new")]
         newer = F.col("_new").isNotNull() & (F.col("_old").isNull() | (position[1] > position[0]))
         merged = both.withColumn("_state", F.when(newer, F.col("_new")).otherwise(F.col("_old")))
@@ -76,10 +79,10 @@ class OrderRanges:
     def put(self, compared: DataFrame) -> None:
         """Write the ranges that changed; writing them again gives the same table.
 
-        ``compared`` must be stored already, as it was read from the files that it replaces.
+        ``compared`` must be stored already, as it was read from the files that it replaces.  Its
+        rows of a range lie together, so they are written without another shuffle.
         """
-        replace_partitions(compared.where("rewrite").select(*STATE_COLUMNS, RANGE), self.path, [RANGE],
-                           one_file_each=True)
+        write_partitions(compared.where("rewrite").select(*STATE_COLUMNS, RANGE), self.path, [RANGE])
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Merge change records and return the comparison of :meth:`compare`."""

@@ -49,6 +49,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     else:
         # Rebalancing gives each partition value few files and splits those that grow large.
         df = df.hint("rebalance", *partition_by)
+    write_partitions(df, path, partition_by)
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Like :func:`replace_partitions`, for rows whose partition values already lie together.
+
+    Each task writes a file per partition value that it holds; nothing is shuffled.
+    """
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)

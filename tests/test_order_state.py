@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesledger import schemas
 from salesledger.functions.events import decode_change_log
-from salesledger.operators.upsert import change_records
+from salesledger.operators.upsert import change_records, newest_per_order
 from salesledger.operators.versions import order_versions, orders_as_of
 from salesledger.plans import change_feed
 from salesledger.sinks.order_ranges import OrderRanges, merge_report
@@ -95,6 +95,18 @@ def test_merge_rewrites_only_ranges_with_a_changed_order(spark, tmp_path):
     assert _files(table.path) == files
 
 
+def test_a_merge_shuffles_its_orders_once(spark, tmp_path, capsys):
+    table = OrderRanges(str(tmp_path / "orders"), range_ids=50)
+    changes = _records(spark, made_up_changes(300, 40))
+    table.merge(changes)
+    assert len(_files(table.path)) == len(glob.glob(f"{table.path}/range_start=*"))
+    compared = table.compare(newest_per_order(changes).localCheckpoint())
+    capsys.readouterr()
+    compared.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def _expected_facts(changes) -> dict[tuple, tuple]:
     facts = defaultdict(list)
     for rep, region, _, amount, day in replay(changes).values():
