@@ -18,6 +18,7 @@ from salesledger.plans import change_feed, recovery, streams
 from salesledger.sinks.day_warehouse import DayWarehouse
 from salesledger.sinks.kpi_summary import KpiSummary
 from salesledger.streaming.live_repeats import LiveRepeatTables, judge_repeats, with_time, write_repeats_batch
+from salesledger.workspace import cut_lineage
 from tests.conftest import assert_same_rows
 from tests.made_up_log import START, change_log, made_up_changes, replay
 
@@ -113,6 +114,22 @@ def test_live_repeats_send_no_records_through_the_driver(spark, capsys):
     assert plan.count("BroadcastHashJoin") <= 1     # of the partitions' clocks
 
 
+def test_only_records_after_a_load_are_judged_again(spark, monkeypatch):
+    passed_on = []
+
+    def counted(df):
+        passed_on.append(df.count())
+        return cut_lineage(df)
+    monkeypatch.setattr("salesledger.streaming.live_repeats.cut_lineage", counted)
+    sent = [(order, 0) for order in (1, 2, 3, None, None, 7)] + [(7, 1), (7, 8), (7, 9)]
+    records = spark.createDataFrame([(0, offset, order, START + dt.timedelta(days=days)) for offset, (order, days) in enumerate(sent)],
+                                    "partition int, offset bigint, order_id bigint, time timestamp")
+    known = spark.createDataFrame([(0, 3, -5, START - dt.timedelta(days=1))], "partition int, order_id bigint, offset bigint, time timestamp")
+    judged = {r.offset: r.repeat_of for r in judge_repeats(records, known).collect()}
+    assert judged == {0: None, 1: None, 2: -5, 3: None, 4: None, 5: None, 6: 5, 7: None, 8: 7}
+    assert passed_on == [4, 1]
+
+
 def test_live_repeats_judge_every_accepted_record(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     rows = streams.drop_live_repeats(spark, tables).collect()
