@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesledger.functions.events import decode_change_log
+from salesledger.functions.events import ROW_FIELDS, decode_change_log
 from salesledger.operators.cdc import wire_typed_rows
 from salesledger.operators.quality import row_passes
 from salesledger.schemas import DEAD_LETTER_SCHEMA, with_load_id
@@ -51,13 +51,13 @@ def replay_dead_letters(spark: SparkSession, tables: ConsumerTables) -> DataFram
     A loaded record has its order columns filled.  Only the amount is gated: an order may lack
     an id, rep, region or date, as in the stream.
     """
-    letters = waiting_dead_letters(spark, tables)
-    rows = wire_typed_rows(decode_change_log(letters)).where(row_passes(F.col("amount")))
-    passing = cut_lineage(rows)
-    outcome = cut_lineage(letters.select(*POSITION, "disposition").join(
-        passing.drop("timestamp", "order_date_text").withColumn("_loaded", F.lit(True)), POSITION, "left")
-        .select(*POSITION, "disposition", F.coalesce("_loaded", F.lit(False)).alias("loaded"),
-                "order_id", "sales_rep", "region", "product", "amount", "order_date"))
+    letters = waiting_dead_letters(spark, tables).withColumnRenamed("disposition", "_noted")
+    # The letters are read and decoded once; both the orders to load and the outcome come from this.
+    rows = cut_lineage(wire_typed_rows(decode_change_log(letters, keep=["_noted"]), beside=["_noted"])
+                       .withColumn("loaded", F.coalesce(row_passes(F.col("amount")), F.lit(False))))
+    passing = rows.where("loaded").drop("_noted", "loaded")
+    outcome = rows.select(*POSITION, F.col("_noted").alias("disposition"), "loaded",
+                          *[F.when(F.col("loaded"), F.col(name)).alias(name) for name in ROW_FIELDS])
     finished = replayed_positions(spark, tables).select(F.count_distinct(LOAD_KEY)).first()[0]
     load_id = f"replay-{finished:06d}"
     load_rows(passing, tables, load_id, F.current_timestamp())

@@ -21,6 +21,7 @@ from salesledger.sinks.store import Store
 from salesledger.sinks.versioned import VersionedTable
 from salesledger.streaming.consumer import ConsumerTables, write_consumer_batch
 from salesledger.streaming.dead_letters import replay_dead_letters, waiting_dead_letters
+from salesledger.workspace import cut_lineage
 
 NAN = float("nan")
 AT = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -111,6 +112,23 @@ def test_dead_letters_load_once(spark, tmp_path):
     assert tables.read(spark, "warehouse/daily_kpis").count() == 4
 
 
+def test_a_replay_reads_the_dead_letters_once(spark, tmp_path, monkeypatch, capsys):
+    plans = []
+
+    def explained(df):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return cut_lineage(df)
+    monkeypatch.setattr("salesledger.streaming.dead_letters.cut_lineage", explained)
+    log = [_message(0, order_id=1, amount=5, order_date=19723), _message(1, order_id=None, amount=None, order_date=19723),
+           _message(2, order_id=3, amount=-1)]
+    tables = ConsumerTables(str(tmp_path))
+    write_consumer_batch(spark.createDataFrame(log, schemas.CHANGE_LOG), 0, tables, "stream", "loader")
+    assert {r.offset: r.loaded for r in replay_dead_letters(spark, tables).collect()} == {0: True, 1: False, 2: False}
+    assert sum(plan.count("FileScan") for plan in plans) == 1
+
+
 def test_each_order_counts_once_over_both_modes(spark):
     staged = spark.createDataFrame([
         (1, "Ana", "East", None, 10.0, "2024-01-01", AT, "a"), (2, "Ana", "East", None, 5.0, "2024-01-01", AT, "a"),
